@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salescope.workers import ship_by_value
+
 
 def _running_counts(batches):
     """Running multiplicity per key through one sorted partition."""
@@ -70,3 +72,6 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     frac = F.col("pos") - F.col("r_lo")
     return picked.select(F.col("key").alias(key), F.col("p").alias("prob"),
                          (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
+
+
+ship_by_value(__name__)
