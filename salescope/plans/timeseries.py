@@ -17,13 +17,27 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions import arma, unit_root
+from salescope.functions.arma import PARAMS as ARMA_PARAMS
+from salescope.functions.arma import fit as fit_arma
+from salescope.functions.unit_root import adf_test, pacf_from_acf
 from salescope.plans.rollups import daily_revenue
 from salescope.workers import ship_by_value
 
 TRAIN_END = "2019-12-31"  # last training day; the test period starts the day after
 
 
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by the series key into ``spark.sql.shuffle.partitions`` partitions.
+
+    Per-series fits are CPU-heavy but their input is small, so adaptive execution would
+    otherwise coalesce the shuffle into a handful of partitions and run the fits serially.
+    An explicit partition count is kept as is, and the following ``groupBy(keys)`` reuses
+    this partitioning instead of shuffling again.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Series need at least one grouping key; a single series gets a constant one."""
     if keys:
@@ -157,7 +171,7 @@ FROM r
 
 def _pacf_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("lag")
-    values = unit_root.pacf_from_acf(pdf["acf"].tolist())
+    values = pacf_from_acf(pdf["acf"].tolist())
     n = float(pdf["n"].iloc[0])
     band = [0.0] + [1.96 / math.sqrt(n)] * (len(values) - 1)
     return pdf.assign(pacf=values, band=band)[[*pdf.columns.drop(["acf", "band", "n"]),
@@ -188,7 +202,7 @@ _ADF_COLUMNS = ["adf_stat double", "p_value double", "used_lag int", "nobs int",
 
 def _adf_group(keys: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     values = pdf.sort_values("_t")["_v"].to_numpy(dtype=float)
-    res = unit_root.adf_test(values) or {}
+    res = adf_test(values) or {}
     row = dict(zip(pdf.columns[:len(keys)], keys))
     for col in _ADF_COLUMNS:
         row[col.split()[0]] = res.get(col.split()[0])
@@ -203,7 +217,7 @@ def adf_by_key(series: DataFrame, keys: Sequence[str], value: str,
         *keys, F.col(order).alias("_t"), F.col(value).cast("double").alias("_v"))
     schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
                        + _ADF_COLUMNS)
-    return df.groupBy(*keys).applyInPandas(_adf_group, schema)
+    return spread_groups(df, keys).groupBy(*keys).applyInPandas(_adf_group, schema)
 
 
 def adf_stationarity_test(order_lines: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
@@ -224,9 +238,9 @@ def channel_stationarity_tests(order_lines: DataFrame, train_end: str = TRAIN_EN
 
 
 _MODEL_COLUMNS = (["status string", "n int", "last_date date"]
-                  + [f"{p} double" for p in arma.PARAMS]
-                  + [f"se_{p} double" for p in arma.PARAMS]
-                  + [f"pv_{p} double" for p in arma.PARAMS]
+                  + [f"{p} double" for p in ARMA_PARAMS]
+                  + [f"se_{p} double" for p in ARMA_PARAMS]
+                  + [f"pv_{p} double" for p in ARMA_PARAMS]
                   + ["loglik double", "aic double", "bic double",
                      "a0 double", "a1 double", "a2 double"])
 
@@ -238,11 +252,11 @@ def _fit_group(min_days: int):
         row.update({c.split()[0]: None for c in _MODEL_COLUMNS})
         row["n"] = len(pdf)
         row["last_date"] = pdf["_t"].iloc[-1]
-        res = arma.fit(pdf["_v"].to_numpy(dtype=float)) if len(pdf) >= min_days else \
+        res = fit_arma(pdf["_v"].to_numpy(dtype=float)) if len(pdf) >= min_days else \
             {"status": "skipped"}
         row["status"] = res["status"]
         if res["status"] == "ok":
-            for p in arma.PARAMS:
+            for p in ARMA_PARAMS:
                 est, se = res["estimate"][p], res["std_err"][p]
                 row[p], row[f"se_{p}"] = est, se
                 if se and math.isfinite(se) and se > 0:
@@ -262,7 +276,7 @@ def fit_arma_by_key(series: DataFrame, keys: Sequence[str], value: str = "revenu
     df = df.select(*keys, F.col(order).alias("_t"), F.col(value).cast("double").alias("_v"))
     schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keys]
                        + _MODEL_COLUMNS)
-    return df.groupBy(*keys).applyInPandas(_fit_group(min_days), schema)
+    return spread_groups(df, keys).groupBy(*keys).applyInPandas(_fit_group(min_days), schema)
 
 
 def forecast(models: DataFrame, steps: int = 366) -> DataFrame:
@@ -285,7 +299,7 @@ def arima_fit(order_lines: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
     model = fit_arma_by_key(train, ())
     rows = F.array(*[F.struct(F.lit(p).alias("parameter"), F.col(p).alias("estimate"),
                               F.col(f"se_{p}").alias("std_err"), F.col(f"pv_{p}").alias("p_value"))
-                     for p in arma.PARAMS])
+                     for p in ARMA_PARAMS])
     z = F.try_divide(F.col("estimate"), F.col("std_err"))
     return (model.select(F.inline(rows), "loglik", "aic", "bic")
             .select("parameter", "estimate", "std_err", z.alias("z"), "p_value",
