@@ -303,7 +303,7 @@ def _unit_hash(*cols):
 
 
 def channel_revenue_interval(order_lines: DataFrame, replicates: int = 1000,
-                             buckets: int = 4096, seed: int = 0,
+                             buckets: int = 1024, seed: int = 0,
                              level: float = 0.95) -> DataFrame:
     """Revenue per channel with a resampling (bootstrap) interval of the sum.
 
