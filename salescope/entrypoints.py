@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope import outputs
 from salescope.plans import (
-    features, jobs, profiling, quality, regression, reports, rollups, segmentation, timeseries,
+    features, insights, jobs, profiling, quality, regression, reports, rollups, segmentation,
+    timeseries,
 )
 from salescope.plans import neural
 from salescope.sources import feed
@@ -336,6 +337,29 @@ def channel_stationarity_tests(spark, path):
     return timeseries.channel_stationarity_tests(_lines(spark, path))
 
 
+def channel_revenue_forecasts(spark, path):
+    return timeseries.channel_revenue_forecasts(_lines(spark, path))
+
+
+def store_forecast_backtest(spark, path):
+    return timeseries.store_forecast_backtest(_lines(spark, path))
+
+
 def revenue_forecast_job(spark, path):
     return jobs.revenue_forecast_job(_lines(spark, path),
                                      outputs.run_folder(spark, "revenue_forecast"))
+
+
+# ---------------------------------------------------------------- operational insights
+def _insight(name):
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return insights.INSIGHTS[name](load_tables(spark, path))
+    run.__name__ = name
+    run.__doc__ = insights.INSIGHTS[name].__doc__
+    return run
+
+
+product_margin_by_region = _insight("product_margin_by_region")
+load_delay_by_channel = _insight("load_delay_by_channel")
+discount_effect_on_quantity = _insight("discount_effect_on_quantity")
+customer_repeat_rate = _insight("customer_repeat_rate")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,4 +74,41 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
                          (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("quantile"))
 
 
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str,
+                        probs: Sequence[float]) -> DataFrame:
+    """Per group of ``keys``: one ``q_<pct>`` column per probability, the exact quantile with
+    position ``p * (n - 1)`` interpolated linearly, read from a table of distinct values and
+    their multiplicities.
+
+    Meant for values with few distinct levels per group (days, units, discount levels):
+    the input holds one row per (group, value), so it stays small however many rows were
+    counted, and a running count over each group's sorted levels locates the order
+    statistics without Python.
+    """
+    cum_w = (Window.partitionBy(*keys).orderBy(value)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (counts.where(F.col(value).isNotNull() & (F.col(count) > 0))
+              .withColumn("_cum", F.sum(count).over(cum_w))
+              .withColumn("_n", F.sum(count).over(Window.partitionBy(*keys))))
+
+    def covers(rank: Column) -> Column:
+        """The level holding the order statistic of 0-based ``rank``."""
+        return (F.col("_cum") - F.col(count) <= rank) & (rank < F.col("_cum"))
+
+    v = F.col(value).cast("double")
+    picks, outs = [], []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.floor(pos)
+        hi = F.least(lo + 1, F.col("_n") - 1)
+        picks += [F.max(F.when(covers(lo), v)).alias(f"_lo{i}"),
+                  F.max(F.when(covers(hi), v)).alias(f"_hi{i}"),
+                  F.max(pos - lo).alias(f"_fr{i}")]
+        name = "q_" + format(p * 100, "g").replace(".", "_")
+        outs.append((F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+                    .alias(name))
+    return ranked.groupBy(*keys).agg(*picks).select(*keys, *outs)
+
+
 ship_by_value(__name__)

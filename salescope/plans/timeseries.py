@@ -336,18 +336,50 @@ def arima_backtest(order_lines: DataFrame, steps: int = 366,
     return backtest(fc, actual)
 
 
+def revenue_forecasts_by(order_lines: DataFrame, keys: Sequence[str], first: str = "own",
+                         steps: int = 366, min_days: int = 60,
+                         train_end: str = TRAIN_END) -> DataFrame:
+    """ARMA(1,2) fitted to the zero-filled daily training revenue of every series of ``keys``
+    (starting at the series' own first order, or the table's with ``first='overall'``) and
+    forecast ``steps`` days; series that cannot be fitted get one 'skipped' row."""
+    keys = list(keys)
+    series = training_series(order_lines, keys, first=first, train_end=train_end)
+    models = fit_arma_by_key(series, keys, min_days=min_days).checkpoint()
+    fitted = forecast(models, steps).select(*keys, "forecast_date", "forecast", "status")
+    skipped = models.where(F.col("status") != "ok").select(
+        *keys, F.lit(None).cast("date").alias("forecast_date"),
+        F.lit(None).cast("double").alias("forecast"), F.lit("skipped").alias("status"))
+    return fitted.unionByName(skipped)
+
+
 def store_revenue_forecasts(order_lines: DataFrame, steps: int = 366, min_days: int = 60,
                             train_end: str = TRAIN_END) -> DataFrame:
     """ARMA(1,2) fitted to each store's zero-filled daily training revenue (from its own
     first order) and forecast ``steps`` days; stores that cannot be fitted get one
     'skipped' row."""
-    series = training_series(order_lines, ["store_id"], first="own", train_end=train_end)
-    models = fit_arma_by_key(series, ["store_id"], min_days=min_days).checkpoint()
-    fitted = forecast(models, steps).select("store_id", "forecast_date", "forecast", "status")
-    skipped = models.where(F.col("status") != "ok").select(
-        "store_id", F.lit(None).cast("date").alias("forecast_date"),
-        F.lit(None).cast("double").alias("forecast"), F.lit("skipped").alias("status"))
-    return fitted.unionByName(skipped)
+    return revenue_forecasts_by(order_lines, ["store_id"], "own", steps, min_days, train_end)
+
+
+def channel_revenue_forecasts(order_lines: DataFrame, steps: int = 366, min_days: int = 60,
+                              train_end: str = TRAIN_END) -> DataFrame:
+    """ARMA(1,2) fitted to each sales channel's zero-filled daily training revenue (from the
+    table's first order date, like the channel stationarity tests) and forecast ``steps``
+    days."""
+    return revenue_forecasts_by(order_lines, ["sales_channel"], "overall", steps, min_days,
+                                train_end)
 
 
+def store_forecast_backtest(order_lines: DataFrame, steps: int = 366, min_days: int = 60,
+                            train_end: str = TRAIN_END) -> DataFrame:
+    """Each fitted store's forecast scored against its actual zero-filled daily revenue after
+    ``train_end``: days compared, RMSE and R squared (null when the actuals do not vary).
+    Stores too short or too flat to fit are absent."""
+    fc = (store_revenue_forecasts(order_lines, steps, min_days, train_end)
+          .where(F.col("status") == "ok").select("store_id", "forecast_date", "forecast"))
+    actual = (zero_filled_daily(order_lines, ["store_id"], first="own")
+              .where(F.col("order_date") > F.lit(train_end).cast("date"))
+              .select("store_id", F.col("order_date").alias("forecast_date"),
+                      F.col("revenue").cast("double").alias("actual")))
+    return backtest(fc, actual, ["store_id"])
+
 ship_by_value(__name__)
