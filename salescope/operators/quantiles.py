@@ -9,7 +9,7 @@ few order statistics needed are picked out with a broadcast join on the group ke
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -76,16 +76,19 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
 
 
 def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str,
-                        probs: Sequence[float]) -> DataFrame:
+                        probs: Sequence[float],
+                        extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Per group of ``keys``: one ``q_<pct>`` column per probability, the exact quantile with
     position ``p * (n - 1)`` interpolated linearly, read from a table of distinct values and
-    their multiplicities.
+    their multiplicities. ``extra`` maps output names to further aggregates over the same
+    counted rows; they come out of the same aggregation, after the quantiles.
 
     Meant for values with few distinct levels per group (days, units, discount levels):
     the input holds one row per (group, value), so it stays small however many rows were
     counted, and a running count over each group's sorted levels locates the order
     statistics without Python.
     """
+    extra = dict(extra or {})
     cum_w = (Window.partitionBy(*keys).orderBy(value)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = (counts.where(F.col(value).isNotNull() & (F.col(count) > 0))
@@ -108,7 +111,8 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, coun
         name = "q_" + format(p * 100, "g").replace(".", "_")
         outs.append((F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
                     .alias(name))
-    return ranked.groupBy(*keys).agg(*picks).select(*keys, *outs)
+    more = [agg.alias(name) for name, agg in extra.items()]
+    return ranked.groupBy(*keys).agg(*picks, *more).select(*keys, *outs, *extra)
 
 
 ship_by_value(__name__)

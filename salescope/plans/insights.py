@@ -76,8 +76,9 @@ def load_delay_by_channel(t: SalesTables) -> DataFrame:
     mean, exact median and 95th percentile (linear interpolation), and maximum.
 
     Delays are counted per (channel, month, delay) first; that table has at most one row
-    per distinct delay day in each group, so the quantiles come from a small sorted window
-    whatever the number of lines, and a month holding most of the lines is no straggler.
+    per distinct delay day in each group, so the quantiles and moments come from one small
+    sorted window and one aggregation whatever the number of lines, and a month holding
+    most of the lines is no straggler.
     """
     delays = (t.order_lines
               .where(F.col("order_date").isNotNull() & F.col("loaded_at").isNotNull())
@@ -85,19 +86,14 @@ def load_delay_by_channel(t: SalesTables) -> DataFrame:
                       load_delay_days().alias("delay"))
               .groupBy("sales_channel", "month", "delay")
               .agg(F.count(F.lit(1)).alias("c")))
-    keys = ["sales_channel", "month"]
-    moments = delays.groupBy(*keys).agg(
-        F.sum("c").alias("lines"),
-        (F.sum(F.col("delay") * F.col("c")) / F.sum("c")).cast("double").alias("mean_delay_days"),
-        F.max("delay").alias("max_delay_days"))
-    qs = quantiles_of_counts(delays, keys, "delay", "c", [0.5, 0.95])
-    # Both sides hold one row per (channel, month); null channels are matched null-safely.
-    joined = moments.join(qs, [moments[k].eqNullSafe(qs[k]) for k in keys])
-    return joined.select(*[moments[k] for k in keys],
-                         F.col("lines").cast("bigint").alias("lines"), "mean_delay_days",
-                         F.col("q_50").alias("median_delay_days"),
-                         F.col("q_95").alias("p95_delay_days"),
-                         F.col("max_delay_days").cast("bigint").alias("max_delay_days"))
+    c, d = F.col("c"), F.col("delay")
+    return quantiles_of_counts(delays, ["sales_channel", "month"], "delay", "c", [0.5, 0.95], {
+        "lines": F.sum(c).cast("bigint"),
+        "mean_delay_days": (F.sum(d * c) / F.sum(c)).cast("double"),
+        "max_delay_days": F.max(d).cast("bigint"),
+    }).select("sales_channel", "month", "lines", "mean_delay_days",
+              F.col("q_50").alias("median_delay_days"), F.col("q_95").alias("p95_delay_days"),
+              "max_delay_days")
 
 
 LOAD_DELAY_BY_CHANNEL_SQL = """
