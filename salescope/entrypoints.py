@@ -270,6 +270,10 @@ def store_segments(spark, path):
     return segmentation.store_segments(_lines(spark, path))
 
 
+def segment_transition(spark, path):
+    return segmentation.segment_transition(_lines(spark, path))
+
+
 def customer_segment_profile(spark, path):
     return segmentation.customer_segment_profile(segmentation.customer_segments(_lines(spark, path)))
 

@@ -89,3 +89,40 @@ def test_price_models_quality(spark, sf001):
         F.min("unit_price"), F.max("unit_price")).first()
     plo, phi = forest.agg(F.min("prediction"), F.max("prediction")).first()
     assert float(lo) <= plo and phi <= float(hi)
+
+
+def test_segment_transitions_brute_force(spark):
+    import datetime
+    # Made-up order lines: small, middling and large buyers per year, some switching band,
+    # one lapsing and one arriving, plus lines without a customer or a date.
+    bands = {"s": 10.0, "m": 1000.0, "l": 100000.0}
+    plan = {1: "sss", 2: "ssm", 3: "mml", 4: "ll-", 5: "-mm", 6: "lsl", 7: "m-s"}
+    rows, n = [], 0
+    for cust, seq in plan.items():
+        for i, band in enumerate(seq):
+            if band == "-":
+                continue
+            for j in range(3):
+                n += 1
+                price = bands[band] * (1 + 0.01 * ((cust + j) % 3))
+                rows.append((f"SO-{n}", cust, datetime.date(2018 + i, 3 + j, 1), 1, price, 0.0))
+    rows += [("SO-x", None, datetime.date(2018, 5, 5), 1, 50.0, 0.0),
+             ("SO-y", 1, None, 1, 50.0, 0.0)]
+    ol = spark.createDataFrame(
+        rows, "order_number string, customer_id long, order_date date, order_quantity int, "
+              "unit_price double, discount_applied double")
+    seg = {(r.customer_id, r.year): r.segment
+           for r in segmentation.yearly_customer_segments(ol).collect()}
+    code = {"s": 0, "m": 1, "l": 2}
+    for (cust, year), label in seg.items():
+        assert label == code[plan[cust][year - 2018]]
+    want = {}
+    for cust in plan:
+        for year in (2018, 2019):
+            a, b = seg.get((cust, year)), seg.get((cust, year + 1))
+            if a is None and b is None:
+                continue
+            want[(year, a, b)] = want.get((year, a, b), 0) + 1
+    got = {(r.from_year, r.from_segment, r.to_segment): r.customers
+           for r in segmentation.segment_transition(ol).collect()}
+    assert got == want
