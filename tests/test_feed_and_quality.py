@@ -56,7 +56,7 @@ def test_repeated_records_count_once(spark):
     assert accepted.count() == 1 and rejected.count() == 1
 
 
-def test_dedup_contract(spark, sf001):
+def test_dedup_keeps_one_row_per_line_and_the_schema(spark, sf001):
     ol = read_table(spark, sf001, "order_lines")
     out = quality.dedup_lines(ol)
     ids = ol.select("line_id").distinct().count()
