@@ -274,6 +274,10 @@ def segment_transition(spark, path):
     return segmentation.segment_transition(_lines(spark, path))
 
 
+def store_segment_transition(spark, path):
+    return segmentation.store_segment_transition(_lines(spark, path))
+
+
 def customer_segment_profile(spark, path):
     return segmentation.customer_segment_profile(segmentation.customer_segments(_lines(spark, path)))
 

@@ -91,38 +91,62 @@ def test_price_models_quality(spark, sf001):
     assert float(lo) <= plo and phi <= float(hi)
 
 
-def test_segment_transitions_brute_force(spark):
+def _banded_lines(spark, bands, plan, id_col):
+    """Made-up order lines: per id, one band per year from 2018 ('-' = no orders that
+    year), three lines per band-year, plus lines without an id or a date."""
     import datetime
-    # Made-up order lines: small, middling and large buyers per year, some switching band,
-    # one lapsing and one arriving, plus lines without a customer or a date.
-    bands = {"s": 10.0, "m": 1000.0, "l": 100000.0}
-    plan = {1: "sss", 2: "ssm", 3: "mml", 4: "ll-", 5: "-mm", 6: "lsl", 7: "m-s"}
     rows, n = [], 0
-    for cust, seq in plan.items():
+    for key, seq in plan.items():
         for i, band in enumerate(seq):
             if band == "-":
                 continue
+            units, price = bands[band]
             for j in range(3):
                 n += 1
-                price = bands[band] * (1 + 0.01 * ((cust + j) % 3))
-                rows.append((f"SO-{n}", cust, datetime.date(2018 + i, 3 + j, 1), 1, price, 0.0))
+                rows.append((f"SO-{n}", key, datetime.date(2018 + i, 3 + j, 1), units,
+                             price + 0.01 * ((key + j) % 3), 0.0))
     rows += [("SO-x", None, datetime.date(2018, 5, 5), 1, 50.0, 0.0),
              ("SO-y", 1, None, 1, 50.0, 0.0)]
-    ol = spark.createDataFrame(
-        rows, "order_number string, customer_id long, order_date date, order_quantity int, "
+    return spark.createDataFrame(
+        rows, f"order_number string, {id_col} long, order_date date, order_quantity int, "
               "unit_price double, discount_applied double")
+
+
+def _brute_transitions(seg, plan):
+    want = {}
+    for key in plan:
+        for year in (2018, 2019):
+            a, b = seg.get((key, year)), seg.get((key, year + 1))
+            if a is not None or b is not None:
+                want[(year, a, b)] = want.get((year, a, b), 0) + 1
+    return want
+
+
+def test_segment_transitions_brute_force(spark):
+    # Small, middling and large buyers per year, some switching band, one lapsing and one
+    # arriving.
+    bands = {"s": (1, 10.0), "m": (1, 1000.0), "l": (1, 100000.0)}
+    plan = {1: "sss", 2: "ssm", 3: "mml", 4: "ll-", 5: "-mm", 6: "lsl", 7: "m-s"}
+    ol = _banded_lines(spark, bands, plan, "customer_id")
     seg = {(r.customer_id, r.year): r.segment
            for r in segmentation.yearly_customer_segments(ol).collect()}
     code = {"s": 0, "m": 1, "l": 2}
-    for (cust, year), label in seg.items():
-        assert label == code[plan[cust][year - 2018]]
-    want = {}
-    for cust in plan:
-        for year in (2018, 2019):
-            a, b = seg.get((cust, year)), seg.get((cust, year + 1))
-            if a is None and b is None:
-                continue
-            want[(year, a, b)] = want.get((year, a, b), 0) + 1
+    assert seg and all(label == code[plan[c][y - 2018]] for (c, y), label in seg.items())
     got = {(r.from_year, r.from_segment, r.to_segment): r.customers
            for r in segmentation.segment_transition(ol).collect()}
-    assert got == want
+    assert got == _brute_transitions(seg, plan)
+
+
+def test_store_segment_transitions_brute_force(spark):
+    # Four store bands by units and revenue, evenly spaced in revenue: K-Means works on raw
+    # values, so bands of very different size would let the largest one dominate.
+    bands = {"a": (1, 1000.0), "b": (2, 2000.0), "c": (3, 3000.0), "d": (4, 4000.0)}
+    plan = {1: "aab", 2: "bbc", 3: "ccd", 4: "dd-", 5: "-aa", 6: "dad", 7: "b-a", 8: "abc"}
+    ol = _banded_lines(spark, bands, plan, "store_id")
+    seg = {(r.store_id, r.year): r.segment
+           for r in segmentation.yearly_store_segments(ol).collect()}
+    code = {"a": 0, "b": 1, "c": 2, "d": 3}
+    assert seg and all(label == code[plan[s][y - 2018]] for (s, y), label in seg.items())
+    got = {(r.from_year, r.from_segment, r.to_segment): r.stores
+           for r in segmentation.store_segment_transition(ol).collect()}
+    assert got == _brute_transitions(seg, plan)
