@@ -42,7 +42,9 @@ def product_margin_by_region(t: SalesTables) -> DataFrame:
     return named.select("product_name", "region",
                         money(F.col("rev")).alias("revenue"),
                         money(F.col("prof")).alias("profit"),
-                        ratio(F.col("prof"), F.col("rev")).cast("double").alias("margin"))
+                        # Divided as doubles: a decimal quotient keeps only six places.
+                        ratio(F.col("prof").cast("double"), F.col("rev").cast("double"))
+                        .alias("margin"))
 
 
 PRODUCT_MARGIN_BY_REGION_SQL = """

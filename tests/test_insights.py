@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, duck
 def test_insight_matches_sql(spark, name, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = insights.INSIGHTS[name](load_tables(spark, root))
-    assert_same_rows(got, duck(root, getattr(insights, name.upper() + "_SQL")))
+    assert_same_rows(got, duck(root, getattr(insights, name.upper() + "_SQL")), places=9)
 
 
 def test_quantiles_of_counts_brute_force(spark):
