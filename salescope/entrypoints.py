@@ -369,5 +369,6 @@ def _insight(name):
 
 product_margin_by_region = _insight("product_margin_by_region")
 load_delay_by_channel = _insight("load_delay_by_channel")
+late_load_revenue_by_month = _insight("late_load_revenue_by_month")
 discount_effect_on_quantity = _insight("discount_effect_on_quantity")
 customer_repeat_rate = _insight("customer_repeat_rate")

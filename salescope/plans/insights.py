@@ -115,6 +115,47 @@ FROM d GROUP BY 1, 2
 """
 
 
+def late_load_revenue_by_month(t: SalesTables) -> DataFrame:
+    """Per order month: lines and revenue, and the revenue of lines loaded (UTC day) after
+    the month's last day, with its share of the month's revenue, to show how much a
+    closed month's figures still move. Lines without an order date or a load time are left
+    out."""
+    close = F.unix_date(F.last_day("order_date"))
+    late = F.floor(F.unix_seconds("loaded_at") / 86400) > close
+    lines = (t.order_lines
+             .where(F.col("order_date").isNotNull() & F.col("loaded_at").isNotNull())
+             .select(month_label("order_date").alias("month"), late.alias("late"),
+                     line_revenue().alias("rev")))
+    zero = F.lit(0).cast("decimal(38,5)")
+    sums = lines.groupBy("month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("rev"), zero).alias("rev"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("rev"))), zero).alias("late_rev"))
+    return sums.select("month", "lines", money(F.col("rev")).alias("revenue"),
+                       money(F.col("late_rev")).alias("revenue_after_close"),
+                       ratio(F.col("late_rev").cast("double"), F.col("rev").cast("double"))
+                       .alias("late_share"))
+
+
+LATE_LOAD_REVENUE_BY_MONTH_SQL = """
+WITH l AS (
+  SELECT strftime(order_date, '%Y-%m') AS month,
+         CAST(floor(epoch(loaded_at) / 86400) AS BIGINT)
+           > CAST(last_day(order_date) - DATE '1970-01-01' AS BIGINT) AS late,
+         order_quantity * unit_price * (1 - discount_applied) AS rev
+  FROM order_lines
+  WHERE order_date IS NOT NULL AND loaded_at IS NOT NULL
+)
+SELECT month, CAST(count(*) AS BIGINT) AS lines,
+       CAST(round(coalesce(sum(rev), 0), 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(round(coalesce(sum(CASE WHEN late THEN rev END), 0), 2) AS DECIMAL(38,2))
+         AS revenue_after_close,
+       CAST(CASE WHEN coalesce(sum(rev), 0) <> 0
+                 THEN CAST(coalesce(sum(CASE WHEN late THEN rev END), 0) AS DOUBLE)
+                      / CAST(sum(rev) AS DOUBLE) END AS DOUBLE) AS late_share
+FROM l GROUP BY 1
+"""
+
 def discount_effect_on_quantity(t: SalesTables) -> DataFrame:
     """Lines and mean units per line for each product name and discount level, to see
     whether larger discounts move more units. Lines without a quantity are not counted."""
@@ -191,6 +232,7 @@ FROM c GROUP BY 1
 INSIGHTS = {
     "product_margin_by_region": product_margin_by_region,
     "load_delay_by_channel": load_delay_by_channel,
+    "late_load_revenue_by_month": late_load_revenue_by_month,
     "discount_effect_on_quantity": discount_effect_on_quantity,
     "customer_repeat_rate": customer_repeat_rate,
 }

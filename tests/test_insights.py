@@ -2,6 +2,7 @@
 count-table quantiles and the repeat windows against brute force on rows built here."""
 
 import datetime
+import decimal
 import os
 
 import numpy as np
@@ -111,3 +112,25 @@ def test_channel_forecasts_cover_every_channel(spark, sf001):
     assert set(per) == channels
     for r in per.values():
         assert r.n == 366 and str(r.first) == "2020-01-01"
+
+
+def test_late_load_month_boundary(spark):
+    d, ts = datetime.date, datetime.datetime
+    utc = datetime.timezone.utc
+    m = decimal.Decimal
+    lines = [
+        (d(2019, 1, 31), ts(2019, 1, 31, 23, 59, tzinfo=utc), 1, m("100"), m("0")),  # on time
+        (d(2019, 1, 15), ts(2019, 2, 1, 0, 0, tzinfo=utc), 2, m("50"), m("0.5")),    # late
+        (d(2019, 1, 20), None, 1, m("999"), m("0")),                                 # no load time
+        (d(2019, 2, 28), ts(2019, 3, 1, 0, 0, tzinfo=utc), 1, None, m("0")),         # no price
+    ]
+    ol = spark.createDataFrame(lines, "order_date date, loaded_at timestamp, "
+                                      "order_quantity int, unit_price decimal(12,2), "
+                                      "discount_applied decimal(4,3)")
+    empty = spark.createDataFrame([], "x int")
+    got = {r.month: r for r in insights.late_load_revenue_by_month(
+        SalesTables(ol, empty, empty, empty, empty, empty)).collect()}
+    jan, feb = got["2019-01"], got["2019-02"]
+    assert jan.lines == 2 and float(jan.revenue) == 150.0
+    assert float(jan.revenue_after_close) == 50.0 and jan.late_share == pytest.approx(1 / 3)
+    assert feb.lines == 1 and float(feb.revenue) == 0.0 and feb.late_share is None
