@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, decontaminate, licenses, pii, token_counts, url_filter
+from salescope.llm import (
+    bpe, decontaminate, embeddings, licenses, ngram_join, pii, quality, token_counts, url_filter,
+)
 from salescope.sources.tables import table_path
 
 # Rank file of the byte-level vocabulary, in the folder that TOKENIZER_DIR names.
@@ -72,3 +74,18 @@ def byte_bpe_digests(spark: SparkSession, path: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document with its personal data replaced by format-preserving pseudonyms."""
     return pii.pseudonymise(_read(spark, path, "documents"), pseudonym_key(spark))
+
+
+def similar_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every document with its class of near copies and the number of its near copies."""
+    return ngram_join.similar_documents(_read(spark, path, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """Every embedding with its links, its component and whether it stays."""
+    return embeddings.near_duplicates(_read(spark, path, "embeddings"))
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Quality of every document and whether it is good enough to keep."""
+    return quality.score_documents(_read(spark, path, "documents"), _read(spark, path, "labels"))
