@@ -76,19 +76,24 @@ def link_quotes(messages: DataFrame, key: str = "message_id", text: str = "text"
 
 def reply_depths(links: DataFrame) -> DataFrame:
     """``(id, root, depth)`` from (id, parent). Every turn doubles the distance that is known, so
-    a conversation of a thousand replies takes ten turns."""
-    folder, turn = run_folder(links.sparkSession, "depths"), 0
-    now = write_table(links.select(
-        "id", F.coalesce("parent", "id").alias("root"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")), f"{folder}/0")
-    far = now.agg(F.sum("depth")).first()[0]
-    while True:
-        above = now.where("depth > 0").select(F.col("id").alias("root"), F.col("root").alias("next"),
-                                              F.col("depth").alias("more"))
+    a conversation of a thousand replies takes ten turns; messages whose first message is known
+    take no part in later turns."""
+    spark, folder = links.sparkSession, run_folder(links.sparkSession, "depths")
+    start = links.select("id", F.coalesce("parent", "id").alias("up"),
+                         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"))
+    write_table(start.where("depth = 0"), f"{folder}/done/turn=0")
+    going, turn = write_table(start.where("depth = 1"), f"{folder}/open/0"), 0
+    while not going.isEmpty():
         turn += 1
-        now = write_table(now.join(above, "root", "left").select(
-            "id", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), f"{folder}/{turn}")
-        before, far = far, now.agg(F.sum("depth")).first()[0]
-        if far == before:
-            return now
+        done = spark.read.parquet(f"{folder}/done").select(
+            F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
+            F.lit(True).alias("known"))
+        above = done.union(going.select(
+            F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
+            F.lit(False).alias("known")))
+        step = write_table(going.join(above, "up").select(
+            "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "known"),
+            f"{folder}/step/{turn}")
+        write_table(step.where("known").drop("known"), f"{folder}/done/turn={turn}")
+        going = write_table(step.where(~F.col("known")).drop("known"), f"{folder}/open/{turn}")
+    return spark.read.parquet(f"{folder}/done").select("id", F.col("up").alias("root"), "depth")
