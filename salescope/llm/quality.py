@@ -22,37 +22,31 @@ from salescope.outputs import run_folder, write_table
 # About this many labelled and as many unlabelled documents are used to fit; all are scored.
 SAMPLE = 20_000
 ROUNDS, SURE = 3, 0.97
-TEXT_FEATURES = ["words", "distinct", "word_length", "symbols", "capitals", "digits", "lines", "stops"]
+TEXT_FEATURES = ["repeated", "word_length", "symbols", "capitals", "digits", "lines", "stops"]
 
 
 def text_features(text: Column) -> dict[str, Column]:
     """What a text looks like, as shares that do not grow with its length."""
     chars = F.greatest(F.length(text), F.lit(1))
-    words = F.split(F.lower(text), r"\s+")
 
-    def share(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / chars
+    def share(pattern: str, of: Column = chars) -> Column:
+        return F.regexp_count(text, F.lit(pattern)) / of
 
-    # One pass over the words gives their number and how many differ.
-    counted = F.transform(F.array(words), lambda w: F.struct(
-        F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct")))
-    return {"_counts": F.get(counted, F.lit(0)), "symbols": share(r"[^\p{L}\p{N}\s.,]"),
-            "capitals": share(r"\p{Lu}"), "digits": share(r"\p{N}"), "lines": share(r"\n"),
-            "stops": share(r"[.,]"), "_chars": chars}
+    words = F.regexp_count(text, F.lit(r"\S+")) + F.lit(1)
+    return {"word_length": F.least(chars / words, F.lit(50.0)),
+            "repeated": share(r"(?<!\S)(\S+)\s+(?=\1(?!\S))") * F.col("word_length"),
+            "symbols": share(r"[^\p{L}\p{N}\s.,]"), "capitals": share(r"\p{Lu}"),
+            "digits": share(r"\p{N}"), "lines": share(r"\n"), "stops": share(r"[.,]")}
 
 
 def featurise(docs: DataFrame) -> DataFrame:
     """Add ``text_view`` and ``page_view`` vectors to (doc_id, text, lang, source)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.withColumns(text_features(text))
-    n = F.col("_counts.n")
-    # Long texts repeat words by nature, so distinct words are compared on a logarithmic scale.
-    rows = rows.withColumns({
-        "words": F.log(n + F.lit(1.0)), "word_length": F.least(F.col("_chars") / n, F.lit(50.0)),
-        "distinct": F.log(F.col("_counts.distinct") + F.lit(0.0)) / F.log(n + F.lit(1.0)),
-        "about_lang": F.coalesce(F.col("lang"), F.lit("none")),
+    features = text_features(text)
+    rows = docs.withColumn("word_length", features.pop("word_length")).withColumns({
+        **features, "about_lang": F.coalesce(F.col("lang"), F.lit("none")),
         "about_source": F.coalesce(F.col("source"), F.lit("none")),
-        "about_size": F.floor(F.log2(F.col("_chars"))).cast("string")}).drop("_counts", "_chars", "text")
+        "about_size": F.floor(F.log2(F.length(text) + F.lit(1))).cast("string")}).drop("text")
     rows = VectorAssembler(inputCols=TEXT_FEATURES, outputCol="text_view").transform(rows)
     return FeatureHasher(inputCols=["about_lang", "about_source", "about_size"],
                          outputCol="page_view", numFeatures=256).transform(rows)
