@@ -34,9 +34,9 @@ from salescope.workers import ship_by_value
 ship_by_value(__name__)
 
 # Characters handled together; longer documents form a chunk of their own.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 # Distinct words remembered per task before the memory is emptied.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 
 # Character classes. The letters that can end a contraction have classes of their own.
 OTHER, APOSTROPHE, SPACE, WHITE, NUMBER, LETTER, ONE, R_OR_V, L, E = range(10)

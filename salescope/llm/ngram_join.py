@@ -27,7 +27,7 @@ ship_by_value(__name__)
 WORDS = 5  # per shingle; a shorter text is one shingle
 THRESHOLD = 0.8
 TREES, LONGEST, RECALL = 20, 10, 0.999
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,7 +139,7 @@ def similar_sets(left: list[bytes], right: list[bytes], threshold: float = THRES
     order = np.argsort(column[shared], kind="stable")
     row, column = row[shared][order], column[shared][order]
     common = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, 8_000_000 // len(sets))  # columns of the incidence matrix held at a time
+    width = max(1, 2_000_000 // len(sets))  # columns of the incidence matrix held at a time
     start = 0
     while start < len(row):
         end = int(np.searchsorted(column, column[start] + width))
