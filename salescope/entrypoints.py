@@ -215,19 +215,22 @@ def feed_upsert_order_lines(spark, path):
 
 def stream_daily_store_revenue(spark, path):
     out = outputs.run_folder(spark, "daily_store_revenue")
-    order_streams.start_daily_store_revenue(spark, path, out, "order_lines.parquet").awaitTermination()
+    folder, pattern = order_streams.table_source(spark, table_path(path, "order_lines"))
+    order_streams.start_daily_store_revenue(spark, folder, out, pattern).awaitTermination()
     return outputs.write_table(order_streams.daily_store_revenue_table(spark, out), f"{out}/table")
 
 
 def stream_hourly_load_monitor(spark, path):
     out = outputs.run_folder(spark, "hourly_load_monitor")
-    order_streams.start_hourly_load_monitor(spark, path, out, "order_lines.parquet").awaitTermination()
+    folder, pattern = order_streams.table_source(spark, table_path(path, "order_lines"))
+    order_streams.start_hourly_load_monitor(spark, folder, out, pattern).awaitTermination()
     return outputs.write_table(order_streams.hourly_load_table(spark, out), f"{out}/table")
 
 
 def stream_feed_upsert(spark, path):
     out = outputs.run_folder(spark, "feed_upsert_stream")
-    order_streams.start_feed_upsert(spark, path, out, "order_feed.parquet").awaitTermination()
+    folder, pattern = order_streams.table_source(spark, table_path(path, "order_feed"))
+    order_streams.start_feed_upsert(spark, folder, out, pattern).awaitTermination()
     merged = order_streams.upserted_table(spark, _lines(spark, path), out)
     return outputs.write_table(merged, f"{out}/order_lines")
 
@@ -282,6 +285,10 @@ def customer_segment_profile(spark, path):
     return segmentation.customer_segment_profile(segmentation.customer_segments(_lines(spark, path)))
 
 
+def store_segment_profile(spark, path):
+    return segmentation.store_segment_profile(segmentation.store_segments(_lines(spark, path)))
+
+
 def price_linear_model(spark, path):
     return regression.price_linear_model(_lines(spark, path))
 
@@ -372,3 +379,5 @@ load_delay_by_channel = _insight("load_delay_by_channel")
 late_load_revenue_by_month = _insight("late_load_revenue_by_month")
 discount_effect_on_quantity = _insight("discount_effect_on_quantity")
 customer_repeat_rate = _insight("customer_repeat_rate")
+warehouse_daily_backlog = _insight("warehouse_daily_backlog")
+products_bought_together = _insight("products_bought_together")

@@ -229,7 +229,101 @@ SELECT strftime(first_date, '%Y-%m') AS cohort_month, CAST(count(*) AS BIGINT) A
 FROM c GROUP BY 1
 """
 
+def warehouse_daily_backlog(t: SalesTables) -> DataFrame:
+    """Lines ordered, shipped and still waiting per warehouse on every calendar day.
+
+    Each line adds to the backlog on its order date and leaves it on its ship date. Days without
+    activity come from a calendar that is united with the daily sums, so nothing is joined; the
+    running sums see one row per warehouse and day.
+    """
+    lines = t.order_lines.where(F.col("ship_date") >= F.col("order_date")).select(
+        "line_id", "warehouse_code", "order_date", "ship_date",
+        F.coalesce("order_quantity", F.lit(0)).alias("units")).dropDuplicates(["line_id"])
+
+    def event(day: str, sign: int) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(int(sign > 0)).alias("ordered"),
+                        F.lit(int(sign < 0)).alias("shipped"), (sign * F.col("units")).alias("change"))
+
+    events = lines.select("warehouse_code", F.inline(F.array(event("order_date", 1), event("ship_date", -1))))
+    daily = events.groupBy("warehouse_code", "day").agg(
+        *[F.sum(c).alias(c) for c in ("ordered", "shipped", "change")])
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = daily.groupBy("warehouse_code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    ends = ends.select("warehouse_code", F.min("first").over(everything).alias("first"),  # few rows
+                       F.max("last").over(everything).alias("last"))
+    calendar = ends.select(
+        "warehouse_code", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).alias("ordered"), F.lit(0).alias("shipped"), F.lit(0).alias("change"))
+    filled = daily.union(calendar).groupBy("warehouse_code", "day").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("ordered", "shipped", "change")])
+    so_far = Window.partitionBy("warehouse_code").orderBy("day")
+    return filled.select(
+        "warehouse_code", "day", F.col("ordered").alias("lines_ordered"),
+        F.col("shipped").alias("lines_shipped"),
+        F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("lines_waiting"),
+        F.sum("change").over(so_far).alias("units_waiting"))
+
+
+WAREHOUSE_DAILY_BACKLOG_SQL = """
+WITH l AS (
+  SELECT DISTINCT line_id, warehouse_code, order_date, ship_date, coalesce(order_quantity, 0) AS units
+  FROM order_lines WHERE ship_date >= order_date
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(order_date), max(ship_date), INTERVAL 1 DAY)) AS DATE) AS day FROM l
+),
+w AS (SELECT DISTINCT warehouse_code FROM l)
+SELECT w.warehouse_code, day,
+       count(*) FILTER (WHERE order_date = day) AS lines_ordered,
+       count(*) FILTER (WHERE ship_date = day) AS lines_shipped,
+       count(*) FILTER (WHERE order_date <= day AND day < ship_date) AS lines_waiting,
+       CAST(coalesce(sum(units) FILTER (WHERE order_date <= day AND day < ship_date), 0) AS BIGINT)
+         AS units_waiting
+FROM w CROSS JOIN days JOIN l ON l.warehouse_code IS NOT DISTINCT FROM w.warehouse_code
+GROUP BY 1, 2
+"""
+
+
+def products_bought_together(t: SalesTables) -> DataFrame:
+    """Pairs of product names in one order, with confidence both ways and lift over chance."""
+    names = t.products.select("product_id", "product_name")
+    bought = (t.order_lines.where(F.col("order_number").isNotNull()).select("order_number", "product_id")
+              .distinct().join(names, "product_id").select("order_number", "product_name").distinct())
+    alone = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders"))
+    orders = bought.agg(F.count_distinct("order_number")).scalar()
+    first = bought.withColumnRenamed("product_name", "product_a")
+    second = bought.withColumnRenamed("product_name", "product_b")
+    pairs = (first.join(second, "order_number").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    for side in "ab":
+        pairs = pairs.join(alone.select(F.col("product_name").alias(f"product_{side}"),
+                                        F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    both, a, b = F.col("orders_both"), F.col("orders_a"), F.col("orders_b")
+    return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b",
+                        (both / a).alias("confidence_a_b"), (both / b).alias("confidence_b_a"),
+                        (both.cast("double") * orders / (a.cast("double") * b)).alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT order_number, product_name FROM order_lines JOIN products USING (product_id)
+  WHERE order_number IS NOT NULL
+),
+one AS (SELECT product_name, count(*) AS n FROM b GROUP BY 1),
+two AS (
+  SELECT x.product_name AS product_a, y.product_name AS product_b, count(*) AS orders_both
+  FROM b x JOIN b y ON x.order_number = y.order_number AND x.product_name < y.product_name
+  GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_both, p.n AS orders_a, q.n AS orders_b,
+       orders_both / p.n AS confidence_a_b, orders_both / q.n AS confidence_b_a,
+       orders_both * (SELECT count(DISTINCT order_number) FROM b) / (p.n * q.n) AS lift
+FROM two JOIN one p ON p.product_name = product_a JOIN one q ON q.product_name = product_b
+"""
+
+
 INSIGHTS = {
+    "warehouse_daily_backlog": warehouse_daily_backlog,
+    "products_bought_together": products_bought_together,
     "product_margin_by_region": product_margin_by_region,
     "load_delay_by_channel": load_delay_by_channel,
     "late_load_revenue_by_month": late_load_revenue_by_month,

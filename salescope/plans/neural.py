@@ -135,10 +135,11 @@ def _scorer(flat, n_in, units, mean, scale):
 
 def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
                  batch_size: int = 8, lr: float = 1e-3, seed: int = 0,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int = 8) -> DataFrame:
     """Train on the last time fold's training rows and score its test rows. One row per test
     line: actual revenue, prediction, test RMSE and R squared, and the last epoch's mean
-    training loss (in standardised units)."""
+    training loss (in standardised units). The weights depend on ``partitions``, not on the
+    cluster."""
     fold = last_fold_rows(order_lines).select(
         "fold", "line_id", "role", "pos", "revenue",
         *[F.col(c).cast("double").alias(c) for c in FEATURES])
@@ -146,13 +147,11 @@ def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
     stats = scaled.where(F.col("role") == "train").agg(
         F.avg("revenue").alias("m"), F.stddev_pop("revenue").alias("s")).first()
     mean, scale = float(stats["m"]), float(stats["s"] or 1.0) or 1.0
-    spark = order_lines.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
     rows = scaled.select("line_id", "role", "pos", "revenue",
                          F.array(*FEATURES).alias("x"),
                          ((F.col("revenue") - mean) / scale).alias("y"))
     # Fixed partitioning and order make every epoch repeatable; cut the lineage once.
-    train = (rows.where(F.col("role") == "train").repartition(parts, "line_id")
+    train = (rows.where(F.col("role") == "train").repartition(partitions, "line_id")
              .sortWithinPartitions("pos").select("x", "y")).checkpoint()
     n_in = len(FEATURES)
     flat = _flatten(init_weights(n_in, units, seed))

@@ -282,62 +282,15 @@ GROUP BY 1, 2
 """
 
 
-# Poisson(1) cumulative probabilities P(W <= w) for w = 0..9, used to draw resampling weights
-# from a uniform hash by inverse transform (the tail beyond 9 has probability ~1e-7).
-_POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058,
-                 0.9810118431238462, 0.9963401531726563, 0.9994058151824183,
-                 0.9999167588507119, 0.9999897508033253, 0.9999988747974020,
-                 0.9999998874797402]
+def channel_revenue_interval(order_lines: DataFrame, z: float = 1.96) -> DataFrame:
+    """Revenue per channel with the interval that its sum keeps under resampling of its lines.
 
-
-def _poisson1(u):
-    expr = F.lit(len(_POISSON1_CDF))
-    for w in reversed(range(len(_POISSON1_CDF))):
-        expr = F.when(u < F.lit(_POISSON1_CDF[w]), F.lit(w)).otherwise(expr)
-    return expr
-
-
-def _unit_hash(*cols):
-    """Deterministic uniform number in [0, 1) from a 64-bit hash of the columns."""
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
-
-
-def channel_revenue_interval(order_lines: DataFrame, replicates: int = 1000,
-                             buckets: int = 1024, seed: int = 0,
-                             level: float = 0.95) -> DataFrame:
-    """Revenue per channel with a resampling (bootstrap) interval of the sum.
-
-    A plain bootstrap would copy every line ``replicates`` times. Instead lines are hashed
-    into ``buckets`` per channel and each bucket carries the sum of its *centred* revenues
-    ``D = sum(x - mean)``. Replicate sums are ``S + sum((w - 1) * D)`` with Poisson(1)
-    weights ``w`` per bucket and replicate: centring makes their variance ``n * var(x)``,
-    the variance of the resampled sum with n fixed, and the work after the first pass is
-    bounded by ``channels * buckets * replicates`` whatever the table size.
+    The sum of n lines drawn with replacement is close to normal with standard deviation
+    ``sqrt(n) * stddev(x)``, so the interval follows from one aggregation without drawing.
     """
     x = line_revenue()
-    lines = order_lines.where(x.isNotNull()).select(
-        "sales_channel", x.alias("x"),
-        F.pmod(F.xxhash64(F.lit(seed), *order_lines.columns), F.lit(buckets)).alias("bucket"))
-    per_bucket = (lines.groupBy("sales_channel", "bucket")
-                  .agg(F.sum("x").alias("bx"), F.count(F.lit(1)).alias("bn")))
-    # per_bucket holds at most channels * buckets rows, so channel windows over it are small
-    # (and, unlike an equi-join, keep the null channel as a group).
-    channel = Window.partitionBy("sales_channel")
-    centred = (per_bucket
-               .withColumn("total", F.sum("bx").over(channel))
-               .withColumn("n", F.sum("bn").over(channel))
-               .withColumn("d", F.col("bx").cast("double")
-                           - F.col("bn") * (F.col("total").cast("double") / F.col("n"))))
-    reps = centred.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    w = _poisson1(_unit_hash(F.lit(seed), F.coalesce(F.col("sales_channel"), F.lit("\u0000")),
-                             "bucket", "b"))
-    shifts = (reps.groupBy("sales_channel", "b")
-              .agg(F.sum((w - 1) * F.col("d")).alias("shift"), F.first("total").alias("total")))
-    alpha = (1 - level) / 2
-    bounds = (shifts.groupBy("sales_channel")
-              .agg(F.first("total").alias("total"),
-                   F.percentile("shift", [alpha, 1 - alpha]).alias("q")))
-    revenue = F.col("total").cast("double")
-    return bounds.select("sales_channel", revenue.alias("revenue"),
-                         F.least(revenue + F.col("q")[0], revenue).alias("ci_low"),
-                         F.greatest(revenue + F.col("q")[1], revenue).alias("ci_high"))
+    sums = order_lines.where(x.isNotNull()).groupBy("sales_channel").agg(
+        F.sum(x).cast("double").alias("revenue"),
+        (z * F.sqrt(F.count(F.lit(1))) * F.stddev_pop(x.cast("double"))).alias("half"))
+    return sums.select("sales_channel", "revenue", (F.col("revenue") - F.col("half")).alias("ci_low"),
+                       (F.col("revenue") + F.col("half")).alias("ci_high"))

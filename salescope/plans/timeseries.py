@@ -68,7 +68,9 @@ def zero_filled_daily(order_lines: DataFrame, keys: Sequence[str] = (),
         start = F.col("_own") if first == "own" else F.col("_t0")
     else:
         spans, start = overall, F.col("_t0")
-    calendar = spans.select(*keys, F.explode(F.sequence(start, end)).alias("order_date"))
+    # A series that starts after the last day has no days; sequence would count backwards.
+    calendar = spans.where(start <= end).select(
+        *keys, F.explode(F.sequence(start, end)).alias("order_date"))
     return (calendar.join(sums, [*keys, "order_date"], "left")
             .select(*keys, "order_date",
                     F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,5)"))
@@ -346,7 +348,9 @@ def revenue_forecasts_by(order_lines: DataFrame, keys: Sequence[str], first: str
     series = training_series(order_lines, keys, first=first, train_end=train_end)
     models = fit_arma_by_key(series, keys, min_days=min_days).checkpoint()
     fitted = forecast(models, steps).select(*keys, "forecast_date", "forecast", "status")
-    skipped = models.where(F.col("status") != "ok").select(
+    every = order_lines.select(*keys).dropna().distinct()
+    fitted_keys = models.where(F.col("status") == "ok").select(*keys)
+    skipped = every.join(fitted_keys, keys, "left_anti").select(
         *keys, F.lit(None).cast("date").alias("forecast_date"),
         F.lit(None).cast("double").alias("forecast"), F.lit("skipped").alias("status"))
     return fitted.unionByName(skipped)

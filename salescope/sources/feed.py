@@ -23,7 +23,7 @@ CHECK_ORDER = ["line_id", "order_number", "sales_channel", "procured_date", "ord
 
 _DIGITS = r"^[0-9]+$"
 _DECIMAL = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
-_MONEY = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$"
+_MONEY = r"^([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$|^\.[0-9]+$"
 # Accepted date layouts: ISO, month/day/four-digit year, month/day/two-digit year (20yy).
 _DATE_FORMATS = [(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
                  (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
@@ -65,7 +65,7 @@ def parse_fields(feed: DataFrame) -> DataFrame:
                        F.regexp_replace(cols[c], ",", "").try_cast("decimal(12,2)"))
              for c in ("unit_price", "unit_cost")}
     discount = F.when(cols["discount_applied"].rlike(_DECIMAL),
-                      cols["discount_applied"].try_cast("decimal(4,3)"))
+                      cols["discount_applied"].try_cast("decimal(38,18)"))
     values = {
         "line_id": _id(cols["line_id"]),
         "order_number": cols["order_number"],
@@ -74,7 +74,7 @@ def parse_fields(feed: DataFrame) -> DataFrame:
         "currency_code": cols["currency_code"],
         "order_quantity": F.when(cols["order_quantity"].rlike(_DIGITS),
                                  cols["order_quantity"].try_cast("int")),
-        "discount_applied": discount,
+        "discount_applied": F.when(discount <= 1, discount.cast("decimal(4,3)")),
         **money,
     }
     for d in ("procured_date", "order_date", "ship_date", "delivery_date"):
@@ -87,8 +87,7 @@ def parse_fields(feed: DataFrame) -> DataFrame:
         "sales_channel": values["sales_channel"].isNotNull(),
         "order_date": values["order_date"].isNotNull(),
         "order_quantity": values["order_quantity"].isNotNull(),
-        "discount_applied": values["discount_applied"].isNotNull()
-        & (values["discount_applied"] >= 0) & (values["discount_applied"] <= 1),
+        "discount_applied": values["discount_applied"].isNotNull(),
         "unit_price": values["unit_price"].isNotNull(),
         "unit_cost": values["unit_cost"].isNotNull(),
     }

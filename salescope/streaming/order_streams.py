@@ -37,6 +37,17 @@ def read_file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern that stream the table at ``path``: a folder of part files, or one
+    file, which a stream can only read by name from the folder around it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rpartition("/")
+    return folder, name
+
+
 def late_deadline(date_col: str = "order_date", days: int = 8) -> Column:
     """Midnight UTC at the start of ``date + days``: lines loaded at or after it are late."""
     d = F.date_add(F.col(date_col), days)
