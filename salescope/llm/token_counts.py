@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.bpe import Encoder, Vocabulary, text_chunks
+from salescope.outputs import run_folder, write_table
 from salescope.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -34,7 +35,9 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary, text: str = "text"
                 yield pa.RecordBatch.from_arrays([pa.array(begins[1:] - begins[:-1])], ["n_tokens"])
 
     lengths = docs.select(F.col(text).cast("string")).mapInArrow(run, "n_tokens long")
-    return lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    counts = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    # Written, as the curve reads it twice and would encode every text again.
+    return write_table(counts, run_folder(docs.sparkSession, "token_lengths"))
 
 
 def limit_curve(histogram: DataFrame) -> DataFrame:
