@@ -15,11 +15,16 @@ from salescope.outputs import run_folder, write_table
 from salescope.sources.tables import table_path
 
 
+def _ids(rows: DataFrame) -> DataFrame:
+    """The distinct doc_ids of ``rows``, written so that they are computed once."""
+    ids = write_table(rows.select(F.col("doc_id").alias("id")).where("id is not null").distinct(),
+                      run_folder(rows.sparkSession, "doc_ids"))
+    return ids_of(ids).withColumnRenamed("id", "doc_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less the rows whose doc_id is among ``rejected``; rows without a doc_id stay."""
-    ids = write_table(rejected.select(F.col("doc_id").alias("id")).distinct(),
-                      run_folder(docs.sparkSession, "rejected"))
-    return docs.join(ids_of(ids), docs.doc_id == F.col("id"), "left_anti")
+    return docs.join(_ids(rejected), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -29,8 +34,15 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    return _without(docs, ngram_join.similar_documents(docs).where("class_id <> doc_id"))
+    """The document with the smallest doc_id of each group of near copies. Of rows that repeat
+    both doc_id and text, one stays."""
+    found = write_table(ngram_join.similar_documents(docs), run_folder(spark, "near_copies"))
+    firsts = _without(docs, found.where("class_id <> doc_id"))
+    repeated = _ids(found.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return firsts
+    once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return firsts.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
