@@ -92,32 +92,43 @@ def gradients(weights: dict, x: np.ndarray, y: np.ndarray):
     return float(np.mean(err * err)), grads
 
 
+def mini_batches(frames, size: int):
+    """Features and labels of ``size`` rows at a time, also across frames; the last may be
+    smaller. One frame is in memory at a time."""
+    rest = None
+    for pdf in frames:
+        rest = pdf if rest is None else pd.concat([rest, pdf])
+        whole = len(rest) // size * size
+        if whole:
+            x = np.stack(rest["x"].to_numpy()[:whole]).astype(float)
+            y = rest["y"].to_numpy(dtype=float)[:whole]
+            for start in range(0, whole, size):
+                yield x[start:start + size], y[start:start + size]
+        rest = rest.iloc[whole:]
+    if rest is not None and len(rest):
+        yield np.stack(rest["x"].to_numpy()).astype(float), rest["y"].to_numpy(dtype=float)
+
+
 def _epoch(flat, n_in, units, batch_size, lr):
     """Partition task: Adam over the partition's rows, one pass, in row order."""
     def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        x = np.stack(pdf["x"].to_numpy()).astype(float)
-        y = pdf["y"].to_numpy(dtype=float)
         weights = _unflatten(flat, n_in, units)
         m = {k: np.zeros_like(v) for k, v in weights.items()}
         v2 = {k: np.zeros_like(v) for k, v in weights.items()}
         b1, b2, eps = 0.9, 0.999, 1e-7
-        losses, step = [], 0
-        for start in range(0, len(y), batch_size):
-            loss, grads = gradients(weights, x[start:start + batch_size], y[start:start + batch_size])
-            losses.append(loss)
-            step += 1
+        total, rows, step = 0.0, 0, 0
+        for x, y in mini_batches(batches, batch_size):
+            loss, grads = gradients(weights, x, y)
+            total, rows, step = total + loss, rows + len(y), step + 1
             for k in weights:
                 m[k] = b1 * m[k] + (1 - b1) * grads[k]
                 v2[k] = b2 * v2[k] + (1 - b2) * np.square(grads[k])
                 mhat = m[k] / (1 - b1 ** step)
                 vhat = v2[k] / (1 - b2 ** step)
                 weights[k] = weights[k] - lr * mhat / (np.sqrt(vhat) + eps)
-        yield pd.DataFrame({"weights": [_flatten(weights)], "rows": [len(y)],
-                            "loss": [float(np.mean(losses))]})
+        if rows:
+            yield pd.DataFrame({"weights": [_flatten(weights)], "rows": [rows],
+                                "loss": [total / step]})
     return run
 
 
@@ -137,8 +148,8 @@ def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
                  batch_size: int = 8, lr: float = 1e-3, seed: int = 0,
                  partitions: int = 8) -> DataFrame:
     """Train on the last time fold's training rows and score its test rows. One row per test
-    line: actual revenue, prediction, test RMSE and R squared, and the last epoch's mean
-    training loss (in standardised units). The weights depend on ``partitions``, not on the
+    line: actual revenue, prediction, test RMSE and R squared, and the mean training loss of
+    the last epoch and of each epoch (in standardised units). The weights depend on ``partitions``, not on the
     cluster."""
     fold = last_fold_rows(order_lines).select(
         "fold", "line_id", "role", "pos", "revenue",
@@ -158,13 +169,13 @@ def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
     schema = T.StructType([T.StructField("weights", T.ArrayType(T.DoubleType())),
                            T.StructField("rows", T.LongType()),
                            T.StructField("loss", T.DoubleType())])
-    loss = None
+    losses = []
     for _ in range(epochs):
         # One small row per partition: the partition's weights after its pass.
         results = train.mapInPandas(_epoch(flat, n_in, units, batch_size, lr), schema).collect()
         total = sum(r["rows"] for r in results)
         flat = list(np.sum([np.asarray(r["weights"]) * r["rows"] for r in results], axis=0) / total)
-        loss = sum(r["loss"] * r["rows"] for r in results) / total
+        losses.append(sum(r["loss"] * r["rows"] for r in results) / total)
     out_schema = "line_id long, revenue double, prediction double"
     scored = (rows.where(F.col("role") == "test").select("line_id", "revenue", "x")
               .mapInPandas(_scorer(flat, n_in, units, mean, scale), out_schema)).checkpoint()
@@ -172,7 +183,8 @@ def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
     metrics = scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"),
                          (1 - F.sum(err * err) / (F.var_pop("revenue") * F.count(F.lit(1))))
                          .alias("r2")).select(F.lit(0).alias("_k"), "rmse", "r2",
-                                              F.lit(loss).alias("train_loss"))
+                                              F.lit(losses[-1]).alias("train_loss"),
+                                              F.lit(losses).alias("epoch_losses"))
     # metrics is one row, attached by a broadcast equi-join.
     return (scored.withColumn("_k", F.lit(0)).join(F.broadcast(metrics), "_k").drop("_k"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +41,10 @@ def load_tables(spark: SparkSession, root: str) -> SalesTables:
         state_regions=read_table(spark, root, "state_regions"),
         sales_teams=read_table(spark, root, "sales_teams"),
     )
+
+
+def load_catalog_tables(spark: SparkSession, database: str) -> SalesTables:
+    """The star schema from catalog tables of ``database``. Columns are matched by name and
+    converted to the fixed schema, so type drift fails here; other columns are left out."""
+    return SalesTables(**{f.name: spark.table(f"{database}.{f.name}").to(TABLE_SCHEMAS[f.name])
+                          for f in fields(SalesTables)})
