@@ -336,6 +336,10 @@ def arima_fit(spark, path):
     return timeseries.arima_fit(_lines(spark, path))
 
 
+def arima_residual_tests(spark, path):
+    return timeseries.arima_residual_tests(_lines(spark, path))
+
+
 def arima_forecast(spark, path):
     return timeseries.arima_forecast(_lines(spark, path))
 

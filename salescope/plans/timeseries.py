@@ -239,10 +239,12 @@ def channel_stationarity_tests(order_lines: DataFrame, train_end: str = TRAIN_EN
         "sales_channel", "adf_stat", "p_value", "used_lag", "nobs")
 
 
+RESIDUAL_TESTS = ["ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p", "skew", "kurtosis"]
 _MODEL_COLUMNS = (["status string", "n int", "last_date date"]
                   + [f"{p} double" for p in ARMA_PARAMS]
                   + [f"se_{p} double" for p in ARMA_PARAMS]
                   + [f"pv_{p} double" for p in ARMA_PARAMS]
+                  + [f"{t} double" for t in RESIDUAL_TESTS]
                   + ["loglik double", "aic double", "bic double",
                      "a0 double", "a1 double", "a2 double"])
 
@@ -263,7 +265,7 @@ def _fit_group(min_days: int):
                 row[p], row[f"se_{p}"] = est, se
                 if se and math.isfinite(se) and se > 0:
                     row[f"pv_{p}"] = math.erfc(abs(est / se) / math.sqrt(2.0))
-            row.update(loglik=res["loglik"], aic=res["aic"], bic=res["bic"])
+            row.update(res["residual_tests"], loglik=res["loglik"], aic=res["aic"], bic=res["bic"])
             row["a0"], row["a1"], row["a2"] = res["state"]
         return pd.DataFrame([row])
     return run
@@ -308,6 +310,13 @@ def arima_fit(order_lines: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
                     "loglik", "aic", "bic"))
 
 
+def arima_residual_tests(order_lines: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
+    """One row of tests on the residuals of the ARMA(1,2) fit to daily training revenue, to see
+    whether the model leaves structure unexplained. Null if the model could not be fitted."""
+    model = fit_arma_by_key(training_series(order_lines, train_end=train_end), ())
+    return model.select("n", *RESIDUAL_TESTS)
+
+
 def arima_forecast(order_lines: DataFrame, steps: int = 366,
                    train_end: str = TRAIN_END) -> DataFrame:
     """Daily forecasts for ``steps`` days after the training period."""

@@ -2,14 +2,15 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from salescope import entrypoints as ep
 from salescope.functions.measures import line_revenue
-from salescope.plans import features, insights, profiling, rollups, timeseries
+from salescope.plans import features, insights, neural, profiling, reports, rollups, timeseries
 from salescope.sources import feed
-from salescope.sources.tables import load_tables
+from salescope.sources.tables import load_catalog_tables, load_tables
 from tests.support import assert_same_rows, data_dir, duck
 
 
@@ -77,3 +78,40 @@ def test_streams_read_a_table_of_many_files(spark, sf001, tmp_path):
         whole, parts = job(spark, sf001), job(spark, str(tmp_path))
         assert whole.count() > 0
         assert whole.exceptAll(parts).count() == parts.exceptAll(whole).count() == 0
+
+
+def test_catalog_tables_give_the_same_report(spark, sf001, tmp_path):
+    stored = load_tables(spark, sf001)
+    spark.sql(f"CREATE DATABASE made_up_sales LOCATION '{tmp_path}'")
+    try:
+        for name, frame in vars(stored).items():
+            frame.withColumn("more", F.lit(1)).createOrReplaceTempView("rows_to_store")
+            spark.sql(f"CREATE TABLE made_up_sales.{name} USING parquet AS SELECT * FROM rows_to_store")
+        found = load_catalog_tables(spark, "made_up_sales")
+        assert found.order_lines.columns == stored.order_lines.columns
+        assert reports.revenue_by_region(found).collect() == reports.revenue_by_region(stored).collect()
+    finally:
+        spark.sql("DROP DATABASE made_up_sales CASCADE")
+
+
+def test_last_fold_equals_the_last_of_all_folds(spark, sf001):
+    lines = load_tables(spark, sf001).order_lines
+    last = features.last_fold_rows(lines).select("fold", "line_id", "role")
+    every = features.time_ordered_folds(lines).where("fold = 9")
+    assert last.count() > 0 and last.exceptAll(every).count() == every.exceptAll(last).count() == 0
+
+
+def test_network_learns_a_known_function(spark, sf001):
+    """Revenue is made to depend on the quantity alone."""
+    lines = load_tables(spark, sf001).order_lines.where("line_id % 20 = 0").withColumns({
+        "order_quantity": F.pmod(F.xxhash64("line_id"), F.lit(10)).cast("int"),
+        "unit_price": F.lit(100).cast("decimal(12,2)"), "discount_applied": F.lit(0).cast("decimal(4,3)")})
+    row = neural.revenue_lstm(lines, epochs=12, lr=0.01, partitions=2).first()
+    assert len(row.epoch_losses) == 12 and row.epoch_losses[-1] == row.train_loss
+    assert row.train_loss < 0.1 * row.epoch_losses[0] and row.r2 > 0.9
+
+
+def test_mini_batches_cross_frames():
+    frames = [pd.DataFrame({"x": [[float(i)] for i in part], "y": part}) for part in ([0, 1, 2], [], [3, 4, 5, 6])]
+    got = [(x.ravel().tolist(), y.tolist()) for x, y in neural.mini_batches(frames, 2)]
+    assert got == [([a, b], [a, b]) for a, b in ((0, 1), (2, 3), (4, 5))] + [([6], [6])]

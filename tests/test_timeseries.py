@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salescope.functions import arma
 from salescope.plans import timeseries as ts
 from salescope.sources.tables import load_tables
 from tests.support import assert_same_rows, duck
@@ -95,3 +96,14 @@ def test_forecast_jobs_on_tables(spark, sf001):
     assert set(adf) == {"levels", "differences"} and adf["differences"].nobs > 0
     pacf = ts.pacf_differences(ol).collect()
     assert len(pacf) == 21
+
+
+def test_residual_tests_tell_noise_from_structure(spark, sf001):
+    rng = np.random.default_rng(4)
+    noise = rng.standard_normal(2000)
+    plain = arma.residual_tests(noise)
+    assert plain["ljung_box_p"] > 0.01 and plain["jarque_bera_p"] > 0.01
+    assert arma.residual_tests(noise[1:] + noise[:-1])["ljung_box_p"] < 1e-6
+    assert arma.residual_tests(np.exp(noise))["jarque_bera_p"] < 1e-6
+    row = ts.arima_residual_tests(load_tables(spark, sf001).order_lines).first()
+    assert row.n > 600 and row.ljung_box_p > 0.01 and row.kurtosis > 0
