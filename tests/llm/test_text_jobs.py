@@ -95,6 +95,19 @@ def test_conversations_from_quotes(spark):
                    7: (1, 1, 1, "Late")}
 
 
+def test_conversations_from_partial_quotes(spark):
+    # Made-up messages.
+    first = "Shall we meet on Monday? I can bring the plans.\n\nThe hall is booked until noon."
+    rows = [(1, first), (2, "Thanks.\n\nThe train leaves at nine sharp."),
+            (3, "> The hall is booked until noon.\nThat is enough."),
+            (4, "> Shall we meet on Monday?\nYes.\n> The hall is booked until noon.\nGood."),
+            (5, "> The train leaves at nine sharp.\nLate!\n> I can bring\n> the plans.\nPlease do."),
+            (6, "> That is enough.\n> > The hall is booked\nFine."), (7, "> Nobody said so.\nOh.")]
+    got = {r.message_id: r.parent for r in quotes.link_quotes(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 3, 7: None}
+
+
 def test_quality_on_held_out_labels(spark):
     docs = []
     for i in range(1200):
