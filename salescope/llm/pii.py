@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
+START = r"(?<![\w.+-])"
+# A card may be followed by "-" and its security code or expiry date.
+CARD_END = r"(?:(?![\w-])|(?=-(?:\d{3,4}|\d\d/\d\d)(?![\w-])))"
+CARD_RUN = START + r"\d(?:[ -]?\d){12,18}(?![\w-])"
+# Usual groupings, also looked for between other numbers.
+CARD_GROUPS = (r"\d{13,19}", r"(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3}",
+               r"(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3}[ -]\d{1,3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
 PHONE = (r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
          r"|(?<![\w+])\+(?!1)\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)"
          r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])")
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})(?![\w/-])"
-PERSONAL = "|".join((EMAIL, DATE, IPV4, CARD, PHONE))
+PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE))
 
 # Dates are permuted among these days: 17 x 4297 of them.
 FIRST_DAY, LAST_DAY, DAY_FACTORS = "1900-01-01", "2099-12-31", (17, 4297)
@@ -97,6 +103,21 @@ def valid_check_digit(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def personal_pattern(text: Column) -> Column:
+    """The pattern of all personal data in ``text``. It names the text's valid card numbers, since
+    a pattern cannot tell where a card ends and a date or security code after it begins."""
+    found = [F.regexp_extract_all(text, F.lit(CARD_RUN + r"(?!/\d)"), F.lit(0))]
+    found += [F.regexp_extract_all(text, F.lit(f"{START}(?=({card}){CARD_END})"), F.lit(1))
+              for card in CARD_GROUPS]
+    found.append(F.regexp_extract_all(text, F.lit(CARD_RUN), F.lit(0)))
+    valid = F.filter(F.array_distinct(F.concat(*found)),
+                     lambda card: valid_check_digit(F.regexp_replace(card, r"\D", "")))
+    named = _let(valid, lambda cards: F.when(F.size(cards) > 0, F.concat(
+        F.lit("|".join((EMAIL, DATE, IPV4, f"{START}(?:"))), F.array_join(cards, "|"),
+        F.lit(f"){CARD_END}|{PHONE}"))))
+    return F.coalesce(F.when(text.rlike(r"\d(?:[ -]?\d){12}"), named), F.lit(PERSONAL))
+
+
 def _email(value: Column, key: str) -> Column:
     name = F.substring_index(value, "@", 1)
     return F.concat(permute_characters(name, key, "email"),
@@ -158,14 +179,16 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     replaced.
     """
     source = F.col(text)
-    found = F.when(source.rlike("[0-9@]"), F.regexp_extract_all(source, F.lit(PERSONAL), F.lit(0)))
+    pattern = F.col("_pattern")
+    found = F.when(pattern.isNotNull(), F.regexp_extract_all(source, pattern, F.lit(0)))
     # Texts without a find are passed on untouched; the others are cut at the finds and rejoined.
-    out = docs.withColumn("_found", F.when(F.size(found) > 0, found))
+    out = docs.withColumn("_pattern", F.when(source.rlike("[0-9@]"), personal_pattern(source)))
+    out = out.withColumn("_found", F.when(F.size(found) > 0, found))
     out = out.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
     values = F.zip_with("_new", "_found", lambda new, old: F.coalesce(new, old))
-    joined = F.array_join(F.zip_with(F.split(source, PERSONAL, -1), values, lambda piece, value:
+    joined = F.array_join(F.zip_with(F.split(source, pattern, -1), values, lambda piece, value:
                                      F.concat(piece, F.coalesce(value, F.lit("")))), "")
     return (out.withColumn(text, F.when(F.col("_found").isNotNull(), joined).otherwise(source))
             .withColumn("personal_values", F.coalesce(F.size(F.filter(
                 "_new", lambda v: v.isNotNull())), F.lit(0)))
-            .drop("_found", "_new"))
+            .drop("_pattern", "_found", "_new"))

@@ -51,6 +51,21 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert pii.pseudonymise(docs, "other").where("doc_id = 1").first().text != card
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up texts around a published test card number.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    forms = ["{} 12/25", "{} 123", "{} 12/25 123", "{}-123", "{}/123", "7 {}", "2024 {} 12 25 999", "{} {}", "{}"]
+    texts = [form.replace("{}", c) for form in forms for c in (card, spaced)]
+    texts += [f"{card} 03/04/1985", f"{spaced} 555-010-9999"]
+    got = [r.text for r in pii.pseudonymise(docs_of(spark, texts), "key").orderBy("doc_id").collect()]
+    new = got[len(forms) * 2 - 2]
+    new_spaced = " ".join(new[i:i + 4] for i in range(0, 16, 4))
+    assert new != card
+    assert got[:len(forms) * 2] == [form.replace("{}", c) for form in forms for c in (new, new_spaced)]
+    assert got[-2].startswith(new) and "1985" not in got[-2]
+    assert got[-1].startswith(new_spaced) and "010-9999" not in got[-1]
+
+
 @pytest.mark.parametrize("factors", [(17, 61), (10, 10)])
 def test_number_permutation_is_one_to_one(spark, factors):
     n = factors[0] * factors[1]
