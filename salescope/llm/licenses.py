@@ -1,13 +1,18 @@
 """Find licence notices in documents.
 
-Every line and every multi-line paragraph is normalised and compared with licence templates by
-the Dice coefficient of their word bigrams. A passage can only reach the required score with
-a template of similar size, so size bounds discard most templates before bigrams are compared.
+Windows of words are compared with licence templates by the Dice coefficient of their word bigrams,
+so a notice is found on lines of its own, inside a sentence and in front of other text. A window can
+only reach the required score if it holds one of a few bigrams of the template; paragraphs without
+any of these are passed over.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Licence notices and short licence texts as their owners publish them.
@@ -39,6 +44,41 @@ TEMPLATES = {
         "the GNU General Public License as published by the Free Software Foundation; either version "
         "2 of the License, or (at your option) any later version.",
     ],
+    "LGPL-2.0": [
+        "This work is licensed under the GNU Library General Public License, version 2.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU Library General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU Affero General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version.",
+    ],
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        "\"License\"); you may not use this file except in compliance with the License. You may obtain "
+        "a copy of the License at http://www.mozilla.org/MPL/",
+    ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+    ],
     "BSD": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -66,26 +106,77 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def words_of(passage: Column) -> Column:
-    return F.array_remove(F.split(passage, "[ \n]+"), "")
+def template_bigrams(templates: dict[str, list[str]]) -> list[tuple[str, Counter]]:
+    """The licence and the counted word bigrams of every template."""
+    words = [(name, re.sub(r"[\W_]+", " ", text.lower()).split())
+             for name, texts in templates.items() for text in texts]
+    return [(name, Counter(zip(w, w[1:]))) for name, w in words]
 
 
-def word_bigrams(words: Column) -> Column:
-    """Adjacent word pairs, repeats included; null for fewer than two words."""
-    return F.when(F.size(words) > 1, F.transform(
-        F.sequence(F.lit(0), F.size(words) - 2),
-        lambda i: F.concat(F.get(words, i), F.lit(" "), F.get(words, i + 1))))
+def telling_bigrams(forms: list[tuple[str, Counter]], ratio: float) -> str:
+    """Pattern of bigrams of which every passage that is close enough to a template holds one.
 
-
-def template_bigrams(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
-    """One row per template and distinct bigram, with its count and the template's size."""
-    known = [(name, i, t) for name, texts in templates.items() for i, t in enumerate(texts)]
-    forms = spark.createDataFrame(known, "license string, form int, template string")
-    pairs = forms.select("license", "form",
-                         word_bigrams(words_of(normalised(F.col("template")))).alias("pairs"))
-    return (pairs.select("license", "form", F.size("pairs").alias("form_size"),
-                         F.explode("pairs").alias("pair"))
-            .groupBy("license", "form", "form_size", "pair").agg(F.count("*").alias("form_count")))
+    Such a passage shares at least ``ratio`` of the template's bigrams, so it cannot miss all of
+    any larger rest. The longest ones are taken, as they are rare in other texts.
+    """
+    seconds: dict[str, set[str]] = {}
+    for _, pairs in forms:
+        rest = (1 - ratio) * pairs.total() + 1e-9
+        for one, two in sorted(pairs, key=lambda pair: (-len(pair[0] + pair[1]), pair)):
+            if rest < 0:
+                break
+            seconds.setdefault(one, set()).add(two)
+            rest -= pairs[one, two]
+    return r"(?<![^ \n])(?:" + "|".join(
+        f"{one}[ \\n]+(?:{'|'.join(sorted(twos))})" for one, twos in sorted(seconds.items())) + r")(?![^ \n])"
+
+
+def notice_finder(forms: list[tuple[str, Counter]], least: float, ratio: float):
+    """A function from normalised passages to the ``(license, dice)`` of the notices in each."""
+    where: dict[tuple[str, str], list[int]] = {}
+    for form, (_, pairs) in enumerate(forms):
+        for pair in pairs:
+            where.setdefault(pair, []).append(form)
+
+    def notices(body: str) -> list[dict]:
+        words = body.split()
+        hits: dict[int, list] = {}
+        for at, pair in enumerate(zip(words, words[1:])):
+            for form in where.get(pair, ()):
+                hits.setdefault(form, []).append((at, pair))
+        close = []
+        for form, found in hits.items():
+            name, pairs = forms[form]
+            size = pairs.total()
+            enough = ratio * size - 1e-9
+            for i, (start, _) in enumerate(found):
+                last = i + max(int(enough), 1) - 1  # too few hits near by: no window can do
+                if last >= len(found) or found[last][0] - start + 1 > size / ratio:
+                    continue
+                left, common, best = dict(pairs), 0, None
+                for at, pair in found[i:i + int(size / ratio) + 1]:
+                    if at - start + 1 > size / ratio:
+                        break
+                    if left[pair]:
+                        left[pair] -= 1
+                        common += 1
+                        dice = 2 * common / (at - start + 1 + size)
+                        if dice >= least and (best is None or (dice, common) > best[:2]):
+                            best = (dice, common, name, start, at + 1)
+                if best:
+                    close.append(best)
+        # Each place counts for its closest template only.
+        taken, out = bytearray(len(words)), []
+        for dice, _, name, start, end in sorted(close, reverse=True):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                out.append({"license": name, "dice": dice})
+        return out
+
+    def find(bodies: pd.Series) -> pd.Series:
+        return pd.Series([notices(body) for body in bodies], dtype=object)
+
+    return find
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None,
@@ -96,32 +187,14 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     earliest on equal scores. Null and empty texts hold no licence. Rows with equal keys are
     reported together.
     """
-    forms = template_bigrams(docs.sparkSession, templates or TEMPLATES)
-    smallest, largest = forms.agg(F.min("form_size"), F.max("form_size")).first()
+    forms = template_bigrams(templates or TEMPLATES)
     ratio = least / (2 - least)  # 2 |A and B| / (|A| + |B|) >= least needs |A| / |B| within this
-
-    # An outer explode: the inner one would first compute its whole array once more to test it.
+    notices = F.pandas_udf(notice_finder(forms, least, ratio), "array<struct<license string, dice double>>")
     paragraphs = docs.select(F.col(key).alias("key"), F.posexplode_outer(
         F.split(normalised(F.col(text).cast("string")), r"\n\s*\n")).alias("paragraph", "body"))
-    lines = F.split("body", "\n")
-    passages = F.when(F.size(lines) > 1, F.concat(lines, F.array("body"))).otherwise(lines)
-    sized = (paragraphs.select("key", "paragraph", F.posexplode_outer(
-        F.transform(passages, words_of)).alias("part", "words"))
-        .withColumn("size", F.size("words") - 1)
-        .where(F.col("size").between(smallest * ratio, largest / ratio)))
-    pairs = sized.select("key", "paragraph", "part", "size",
-                         F.explode_outer(word_bigrams(F.col("words"))).alias("pair"))
-    fits = F.col("size").between(F.col("form_size") * ratio, F.col("form_size") / ratio)
-    shared = pairs.join(F.broadcast(forms), "pair").where(fits)  # templates: a short fixed list
-    passage = ["key", "paragraph", "part", "size", "license", "form", "form_size"]
-    common = (shared.groupBy(*passage, "pair", "form_count").agg(F.count("*").alias("n"))
-              .groupBy(*passage).agg(F.sum(F.least("n", "form_count")).alias("common")))
-    dice = 2 * F.col("common") / (F.col("size") + F.col("form_size"))
-    best = F.max_by(F.struct("license", dice.alias("dice")),
-                    F.struct(dice, "common", "license"))  # the closest template of each passage
-    named = common.groupBy("key", "paragraph", "part").agg(best.alias("best")).select(
-        "key", "best.license", "best.dice", (-F.col("paragraph")).alias("back"))
-    top = named.where(F.col("dice") >= least).groupBy("key", "license").agg(
-        F.max(F.struct("dice", "back")).alias("best"))
+    named = (paragraphs.where(F.col("body").rlike(telling_bigrams(forms, ratio)))
+             .select("key", "paragraph", F.inline(notices("body"))))
+    top = named.groupBy("key", "license").agg(
+        F.max(F.struct("dice", (-F.col("paragraph")).alias("back"))).alias("best"))
     return top.select(F.col("key").alias(key), "license", F.col("best.dice").alias("dice"),
                       (-F.col("best.back")).alias("paragraph"))

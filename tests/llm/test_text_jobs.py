@@ -34,6 +34,26 @@ def test_licenses_by_closest_template(spark):
     assert {(r.doc_id, r.license, r.dice) for r in got} == {(0, "GPL-3.0", 1.0), (1, "MIT", 1.0)}
 
 
+def test_licenses_inside_longer_passages(spark):
+    # Made-up documents around published notices.
+    gnu = ("This {} is free software{} you can redistribute it and/or\n# modify it under the terms of the GNU {} "
+           "General Public License as published by\n# the Free Software Foundation{} either version {} of the "
+           "License, or (at your option) any later version.")
+    texts = {"MIT": "This package is maintained by the core team. Released under the MIT License.",
+             "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+                    "provided that the following conditions are met:\n1. Redistributions of source code must retain "
+                    "the above copyright\n   notice, this list of conditions and the following disclaimer.\n"
+                    "2. Redistributions in binary form must reproduce the above copyright\n   notice.",
+             "LGPL-2.1": gnu.format("library", ";", "Lesser", ";", "2.1"),
+             "AGPL-3.0": gnu.format("program", ":", "Affero", ",", "3"),
+             "GPL-2.0": gnu.format("program", ";", "", ";", "2"),
+             "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. "
+                        "If a copy of the MPL was not distributed with this\n * file, You can obtain one at "
+                        "https://mozilla.org/MPL/2.0/. */\nimport os"}
+    got = licenses.find_licenses(docs_of(spark, texts.values())).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(texts))
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     texts = ["Card 4111 1111 1111 1111, again 4111111111111111.", "4111111111111111", "4111111111111112",
              "ann.lee7@mail.example on 2020-02-29 from 10.1.2.3", "version 4.0, 2020-02-30, 300.1.1.1",
