@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from salescope.llm import (
     bpe, decontaminate, embeddings, licenses, ngram_join, pii, quality, token_counts, url_filter,
+    web_archive,
 )
+from salescope.outputs import run_folder
 from salescope.sources.tables import table_path
 
 # Rank file of the byte-level vocabulary, in the folder that TOKENIZER_DIR names.
@@ -89,3 +91,14 @@ def similar_embeddings(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Quality of every document and whether it is good enough to keep."""
     return quality.score_documents(_read(spark, path, "documents"), _read(spark, path, "labels"))
+
+
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Every page as its archive record tells: length and digest of the payload, and the page that
+    holds the payload if it is another. The archive is written, then all addresses are looked up."""
+    pages = _read(spark, path, "pages")
+    archive = web_archive.write_archive(pages, run_folder(spark, "web_archive"))
+    records = web_archive.read_records(web_archive.find_captures(archive, pages))
+    return records.select(
+        "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
