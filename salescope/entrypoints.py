@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope import outputs
+from salescope.commits import TableLog
 from salescope.plans import (
-    features, insights, jobs, profiling, quality, regression, reports, rollups, segmentation,
+    features, insights, jobs, line_versions, profiling, quality, regression, reports, rollups, segmentation,
     timeseries,
 )
 from salescope.plans import neural
@@ -230,9 +231,26 @@ def stream_hourly_load_monitor(spark, path):
 def stream_feed_upsert(spark, path):
     out = outputs.run_folder(spark, "feed_upsert_stream")
     folder, pattern = order_streams.table_source(spark, table_path(path, "order_feed"))
-    order_streams.start_feed_upsert(spark, folder, out, pattern).awaitTermination()
-    merged = order_streams.upserted_table(spark, _lines(spark, path), out)
-    return outputs.write_table(merged, f"{out}/order_lines")
+    order_streams.start_feed_upsert(spark, folder, _lines(spark, path), out, pattern).awaitTermination()
+    return order_streams.upserted_table(spark, out)
+
+
+# ---------------------------------------------------------------- stored tables under correction
+
+def order_line_history(spark, path):
+    """Every version of each order line with the time it held."""
+    feed_rows = feed.read_order_feed(spark, table_path(path, "order_feed"))
+    log = TableLog(spark, outputs.run_folder(spark, "order_line_history"))
+    return line_versions.update_history(log, _lines(spark, path), feed_rows,
+                                        line_versions.label_of(line_versions.last_batch(feed_rows)))
+
+
+def nightly_sales_refresh(spark, path):
+    """Apply the feed to the order lines and report how each order month changed."""
+    feed_rows = feed.read_order_feed(spark, table_path(path, "order_feed"))
+    log = TableLog(spark, outputs.run_folder(spark, "nightly_sales"))
+    return line_versions.refresh_sales(log, _lines(spark, path), feed_rows,
+                                       line_versions.label_of(line_versions.last_batch(feed_rows)))
 
 
 # ---------------------------------------------------------------- features and models

@@ -21,8 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salescope.commits import TableLog, update_buckets, write_whole
 from salescope.functions.measures import exact_sum, line_revenue, money
-from salescope.plans.quality import merge_lines
+from salescope.plans.line_versions import (
+    BUCKETS, CURRENT, current_lines, label_of, merge_current, start_current,
+)
 from salescope.schema import ORDER_FEED, ORDER_LINES
 from salescope.sources.feed import validate_feed
 
@@ -153,23 +156,36 @@ FROM order_lines GROUP BY 1, 2
 
 # ---------------------------------------------------------------- feed upsert
 
-def start_feed_upsert(spark: SparkSession, source: str, out: str, pattern: str = "*.parquet",
-                      max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start applying feed files: each batch's valid records go to ``out/changes`` and its
-    rejected records, with the failing field, to ``out/quarantine``."""
+def start_feed_upsert(spark: SparkSession, source: str, order_lines: DataFrame, out: str,
+                      pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                      available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start merging feed files into the order-line table stored under ``out``, which begins as
+    ``order_lines``.
+
+    Each batch merges its valid records into the buckets of the table that hold their lines, adds its
+    rejected records to the quarantine, and commits both at once, so ``upserted_table`` is right after
+    every batch. A batch that is replayed after a stop has been committed or starts over.
+    """
+    log = TableLog(spark, out)
+    start_current(log, order_lines, buckets)
     stream = read_file_stream(spark, source, ORDER_FEED, pattern, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        label = label_of(epoch_id)
+        if label in log.labels():
+            return
+        folder, files = log.new_folder(label), log.files()
         accepted, rejected = validate_feed(batch)
-        accepted.write.mode("overwrite").parquet(f"{out}/changes/epoch={epoch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch_id}")
+        quarantine = files.get("quarantine", {}) | {label: write_whole(rejected, f"{folder}/quarantine")[""]}
+        staged = batch.sparkSession.read.parquet(write_whole(accepted, f"{folder}/accepted")[""])
+        lines, _ = update_buckets(batch.sparkSession, files["order_lines"], CURRENT, staged, "line_id",
+                                  merge_current, f"{folder}/order_lines", buckets)
+        log.commit(label, {"order_lines": lines, "quarantine": quarantine})
 
     return _run(stream, handle, f"{out}/checkpoint", available_now)
 
 
-def upserted_table(spark: SparkSession, order_lines: DataFrame, out: str) -> DataFrame:
-    """The order-line table with every applied feed batch merged in by line id (the latest
-    version by arrival time, then record id, wins; re-delivered records change nothing)."""
-    changes = spark.read.parquet(f"{out}/changes").drop("epoch")
-    return merge_lines(order_lines, changes)
+def upserted_table(spark: SparkSession, out: str) -> DataFrame:
+    """The order-line table with every feed batch applied so far: the latest version of a line by
+    arrival time, then record id, wins; re-delivered records change nothing."""
+    return current_lines(TableLog(spark, out))

@@ -75,3 +75,29 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, places: int = 6, rel: flo
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** -places), (ra, rb)
             else:
                 assert x == y, (ra, rb)
+
+
+def order_rows(spark, ids, **values):
+    """Order lines with the given ids; other columns have plain values unless given."""
+    from salescope.schema import ORDER_LINES
+    plain = {"order_number": "SO-1", "sales_channel": "Online", "warehouse_code": "W1",
+             "order_date": datetime.date(2019, 5, 6), "order_quantity": 1, "customer_id": 1, "store_id": 1,
+             "product_id": 1, "sales_team_id": 1, "discount_applied": decimal.Decimal("0.100"),
+             "unit_price": decimal.Decimal("10.00"), "unit_cost": decimal.Decimal("5.00"),
+             "loaded_at": datetime.datetime(2019, 5, 7)} | values
+    return spark.createDataFrame([tuple(({"line_id": i} | plain).get(f) for f in ORDER_LINES.fieldNames())
+                                  for i in ids], ORDER_LINES)
+
+
+def feed_rows(spark, records, **values):
+    """Feed records from (record id, line id, quantity); a record id is also its arrival in seconds.
+    A null line id makes the record invalid."""
+    from salescope.schema import ORDER_FEED
+    plain = {"source_file": "a.csv", "order_number": "SO-2", "sales_channel": "online", "warehouse_code": "W2",
+             "order_date": "2019-06-01", "discount_applied": "0.2", "unit_price": "1,020.50",
+             "unit_cost": "3"} | values
+    start = datetime.datetime(2021, 1, 1)
+    rows = [plain | {"record_id": record, "batch_id": record // 10, "order_quantity": str(quantity),
+                     "received_at": start + datetime.timedelta(seconds=record),
+                     "line_id": None if line is None else str(line)} for record, line, quantity in records]
+    return spark.createDataFrame([tuple(r.get(f) for f in ORDER_FEED.fieldNames()) for r in rows], ORDER_FEED)

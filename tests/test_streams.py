@@ -4,13 +4,16 @@ batch answer."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from salescope.commits import TableLog
 from salescope.plans import quality
+from salescope.plans.line_versions import start_current
 from salescope.sources import feed
 from salescope.sources.tables import read_table, table_path
 from salescope.streaming import order_streams as st
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, feed_rows, order_rows
 
 
 def _stage(df, folder, key, parts):
@@ -57,24 +60,55 @@ def test_daily_store_revenue_restart(spark, sf001):
                      duck(sf001, st.STREAM_HOURLY_LOAD_MONITOR_SQL))
 
 
-def test_feed_upsert_stream_equals_batch_merge(spark, sf001):
+def _same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_feed_upsert_stream_equals_batch_merge_after_every_batch(spark, sf001):
     raw = feed.read_order_feed(spark, table_path(sf001, "order_feed"))
+    lines = read_table(spark, sf001, "order_lines")
     stage = tempfile.mkdtemp(prefix="stage-", dir="/tmp")
     _stage(raw, stage, "batch_id", 3)
     src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+
+    def run():
+        st.start_feed_upsert(spark, src, lines, out, max_files_per_trigger=1).awaitTermination()
+        return st.upserted_table(spark, out)
+
+    def merged(rows):
+        return quality.merge_lines(lines, feed.validate_feed(rows)[0])
+
     for j, f in enumerate(_files(stage, 0)):
         os.link(f, os.path.join(src, f"feed-0-{j}.parquet"))
-    st.start_feed_upsert(spark, src, out, max_files_per_trigger=1).awaitTermination()
-    for i in (1, 2):
+    assert _same_rows(run(), merged(spark.read.parquet(os.path.join(stage, "part0"))))
+    # The newer batch comes before the older one.
+    for i in (2, 1):
         for j, f in enumerate(_files(stage, i)):
             os.link(f, os.path.join(src, f"feed-{i}-{j}.parquet"))
+        run()
     # Re-deliver the first files under new names: nothing may change.
     for j, f in enumerate(_files(stage, 0)):
         os.link(f, os.path.join(src, f"resent-{j}.parquet"))
-    st.start_feed_upsert(spark, src, out, max_files_per_trigger=1).awaitTermination()
-    lines = read_table(spark, sf001, "order_lines")
-    streamed = st.upserted_table(spark, lines, out)
-    accepted, _ = feed.validate_feed(raw)
-    batch = quality.merge_lines(lines, accepted)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert _same_rows(run(), merged(raw))
+
+
+def test_feed_upsert_stream_stopped_between_writing_and_committing(spark, monkeypatch):
+    src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    lines, records = order_rows(spark, [1, 2, 3]), feed_rows(spark, [(1, 2, 50), (2, 9, 60), (3, None, 70)])
+    records.write.mode("append").parquet(src)
+
+    def stop(self, label, tables):
+        raise RuntimeError("stopped")
+
+    start_current(TableLog(spark, out), lines)
+    with monkeypatch.context() as m:
+        m.setattr(TableLog, "commit", stop)
+        with pytest.raises(Exception, match="stopped"):
+            st.start_feed_upsert(spark, src, lines, out).awaitTermination()
+    assert _same_rows(st.upserted_table(spark, out), lines)
+    st.start_feed_upsert(spark, src, lines, out).awaitTermination()
+    got = {r.line_id: r.order_quantity for r in st.upserted_table(spark, out).collect()}
+    assert got == {1: 1, 2: 50, 3: 1, 9: 60}
+    assert len(TableLog(spark, out).files()["quarantine"]) == 1
