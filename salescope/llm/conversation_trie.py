@@ -26,6 +26,8 @@ ship_by_value(__name__)
 BLOCK = 4
 # Ids that are joined to one piece of text before it is hashed.
 ID_RANGE = 4096
+# Parts into which the members of a group are dealt, so that one with most conversations is split.
+PARTS = 32
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -65,7 +67,9 @@ def _beginnings(blocks: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("members"), F.min("conv_id").alias("first"),
                    F.min(goes_on).alias("low"), F.max(goes_on).alias("high"))
               .where("low = high and members > 1").select(*start, "members", "first"))
-    compared = (blocks.join(united, start, "left")
+    united = united.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    compared = (blocks.withColumn("part", F.pmod(F.hash("conv_id"), F.lit(PARTS)))
+                .join(united, [*start, "part"], "left")
                 .where("first is null or first = conv_id")
                 .withColumn("members", F.coalesce("members", F.lit(1))))
 
