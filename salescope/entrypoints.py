@@ -7,16 +7,19 @@ fresh run folder inside the shared ``spark.checkpoint.dir`` and return the writt
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope import outputs
 from salescope.commits import TableLog
 from salescope.plans import (
-    features, insights, jobs, line_versions, profiling, quality, regression, reports, rollups, segmentation,
-    timeseries,
+    features, growth, insights, jobs, line_versions, profiling, quality, regression, reports, rollups,
+    sales_mart, segmentation, timeseries,
 )
 from salescope.plans import neural
 from salescope.sources import feed
+from salescope.sources.catalog import register_tables
 from salescope.sources.tables import load_tables, read_table, table_path
 from salescope.streaming import order_streams
 
@@ -235,6 +238,37 @@ def stream_feed_upsert(spark, path):
     return order_streams.upserted_table(spark, out)
 
 
+# ---------------------------------------------------------------- tables that other tools read
+
+def sales_mart_build(spark, path):
+    """Build the wide sales table in a database of the warehouse tables stored at ``path``."""
+    database = f"sales_{zlib.crc32(path.encode()):08x}"
+    register_tables(spark, database, path, outputs.run_folder(spark, "sales_database"))
+    return sales_mart.build_sales_mart(spark, database)
+
+
+def sales_drilldown_cube(spark, path):
+    """Write the totals of every place, time and channel that a dashboard can drill down to."""
+    t = load_tables(spark, path)
+    cube = growth.sales_drilldown_cube(t.order_lines, t.store_locations, t.state_regions)
+    return outputs.write_table(cube, outputs.run_folder(spark, "sales_cube"))
+
+
+def customer_master(spark, path):
+    t = load_tables(spark, path)
+    return sales_mart.customer_master(t.customers, t.order_lines)
+
+
+def revenue_change_drivers(spark, path):
+    t = load_tables(spark, path)
+    return growth.revenue_change_drivers(t.order_lines, t.store_locations, t.state_regions)
+
+
+def promotion_results(spark, path):
+    t = load_tables(spark, path)
+    return growth.promotion_results(t.order_lines, t.products, read_table(spark, path, "promotions"))
+
+
 # ---------------------------------------------------------------- stored tables under correction
 
 def order_line_history(spark, path):

@@ -73,6 +73,16 @@ SALES_TEAMS = T.StructType([
     T.StructField("region", T.StringType()),
 ])
 
+PROMOTIONS = T.StructType([
+    T.StructField("promotion_id", T.LongType()),
+    T.StructField("promotion_name", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("discount", T.DecimalType(4, 3)),
+    T.StructField("sales_channel", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "order_lines": ORDER_LINES,
     "order_feed": ORDER_FEED,
@@ -81,4 +91,5 @@ TABLE_SCHEMAS = {
     "store_locations": STORE_LOCATIONS,
     "state_regions": STATE_REGIONS,
     "sales_teams": SALES_TEAMS,
+    "promotions": PROMOTIONS,
 }

@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["order_lines", "order_feed", "customers", "products", "store_locations",
-          "state_regions", "sales_teams"]
+          "state_regions", "sales_teams", "promotions"]
 
 
 def data_dir(scale: str) -> str:
