@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope import outputs
 from salescope.commits import TableLog
 from salescope.plans import (
-    features, growth, insights, jobs, line_versions, profiling, quality, regression, reports, rollups,
-    sales_mart, segmentation, timeseries,
+    features, growth, insights, intervals, jobs, line_versions, outlook, profiling, quality, regression,
+    reports, rollups, sales_mart, segmentation, summaries, timeseries,
 )
 from salescope.plans import neural
 from salescope.sources import feed
@@ -269,6 +269,24 @@ def promotion_results(spark, path):
     return growth.promotion_results(t.order_lines, t.products, read_table(spark, path, "promotions"))
 
 
+def team_performance_intervals(spark, path):
+    return intervals.team_performance_intervals(_lines(spark, path))
+
+
+def trailing_revenue_quantiles(spark, path):
+    """Store a summary of each day's revenues and follow the last 28 days from these."""
+    days = outputs.write_table(summaries.daily_revenue_summaries(_lines(spark, path)),
+                               outputs.run_folder(spark, "daily_summaries"))
+    return summaries.trailing_quantiles(days)
+
+
+def channel_customer_overlap(spark, path):
+    """Store a sketch of each year's and channel's customers and compare all pairs of these."""
+    sketches = outputs.write_table(summaries.customer_sketches(_lines(spark, path)),
+                                   outputs.run_folder(spark, "customer_sketches"))
+    return summaries.customer_overlap(sketches)
+
+
 # ---------------------------------------------------------------- stored tables under correction
 
 def order_line_history(spark, path):
@@ -357,6 +375,26 @@ def revenue_lstm(spark, path):
     return neural.revenue_lstm(_lines(spark, path))
 
 
+def revenue_lstm_history(spark, path):
+    return neural.revenue_lstm_history(_lines(spark, path))
+
+
+def feed_price_check(spark, path):
+    """Save the price model of the order lines and compare the feed's prices with it."""
+    folder = outputs.run_folder(spark, "price_model")
+    regression.save_price_model(_lines(spark, path), folder)
+    accepted, _ = feed.validate_feed(feed.read_order_feed(spark, table_path(path, "order_feed")))
+    return regression.check_prices(accepted, folder)
+
+
+def customer_retention_scores(spark, path):
+    return outlook.customer_retention_scores(_lines(spark, path))
+
+
+def store_monthly_forecasts(spark, path):
+    return outlook.store_monthly_forecasts(_lines(spark, path))
+
+
 def segmentation_and_price_job(spark, path):
     return jobs.segmentation_and_price_job(_lines(spark, path),
                                            outputs.run_folder(spark, "segmentation_and_price"))
@@ -408,6 +446,10 @@ def channel_stationarity_tests(spark, path):
     return timeseries.channel_stationarity_tests(_lines(spark, path))
 
 
+def arima_order_search(spark, path):
+    return timeseries.arima_order_search(_lines(spark, path))
+
+
 def channel_revenue_forecasts(spark, path):
     return timeseries.channel_revenue_forecasts(_lines(spark, path))
 

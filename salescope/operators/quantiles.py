@@ -35,9 +35,10 @@ def _running_counts(batches):
         yield pd.concat(out)
 
 
-def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float | Column]) -> DataFrame:
     """Per ``key``: rows ``(key, prob, quantile)`` over the non-null ``value`` (double), with
-    position ``prob * (n - 1)`` interpolated linearly between order statistics."""
+    position ``prob * (n - 1)`` interpolated linearly between order statistics. A probability may
+    be an expression of ``n``, the number of values of the key."""
     vc = (long.where(F.col(value).isNotNull())
           .groupBy(F.col(key).alias("key"), F.col(value).cast("double").alias("v"))
           .agg(F.count(F.lit(1)).alias("c")))
@@ -55,7 +56,8 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     sizes = totals.groupBy("key").agg(F.sum("part_n").alias("n"))
 
     pos = F.col("p") * (F.col("n") - 1)
-    targets = (sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+    targets = (sizes.withColumn("p", F.explode(F.array_distinct(F.array(*[
+                   p if isinstance(p, Column) else F.lit(float(p)) for p in probs]))))
                .withColumn("pos", pos)
                .withColumn("r", F.explode(F.array_distinct(F.array(
                    F.floor(pos).cast("long"),

@@ -15,6 +15,8 @@ the training rows of the last expanding fold; the revenue label is standardised.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -119,7 +121,7 @@ def _epoch(flat, n_in, units, batch_size, lr):
         total, rows, step = 0.0, 0, 0
         for x, y in mini_batches(batches, batch_size):
             loss, grads = gradients(weights, x, y)
-            total, rows, step = total + loss, rows + len(y), step + 1
+            total, rows, step = total + loss * len(y), rows + len(y), step + 1
             for k in weights:
                 m[k] = b1 * m[k] + (1 - b1) * grads[k]
                 v2[k] = b2 * v2[k] + (1 - b2) * np.square(grads[k])
@@ -128,7 +130,7 @@ def _epoch(flat, n_in, units, batch_size, lr):
                 weights[k] = weights[k] - lr * mhat / (np.sqrt(vhat) + eps)
         if rows:
             yield pd.DataFrame({"weights": [_flatten(weights)], "rows": [rows],
-                                "loss": [total / step]})
+                                "loss": [total / rows]})
     return run
 
 
@@ -144,12 +146,22 @@ def _scorer(flat, n_in, units, mean, scale):
     return run
 
 
-def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
-                 batch_size: int = 8, lr: float = 1e-3, seed: int = 0,
-                 partitions: int = 8) -> DataFrame:
-    """Train on the last time fold's training rows and score its test rows. One row per test
-    line: actual revenue, prediction, test RMSE and R squared, and the mean training loss of
-    the last epoch and of each epoch (in standardised units). The weights depend on ``partitions``, not on the
+@dataclass(frozen=True)
+class Trained:
+    """A trained network: its weights, all rows of the fold, the label's mean and scale, and for each
+    epoch the mean squared error over all ``train_rows`` in standardised units."""
+
+    weights: list[float]
+    rows: DataFrame
+    mean: float
+    scale: float
+    train_rows: int
+    losses: list[float]
+
+
+def train_network(order_lines: DataFrame, units: int = 32, epochs: int = 50, batch_size: int = 8,
+                  lr: float = 1e-3, seed: int = 0, partitions: int = 8) -> Trained:
+    """Train on the last time fold's training rows. The weights depend on ``partitions``, not on the
     cluster."""
     fold = last_fold_rows(order_lines).select(
         "fold", "line_id", "role", "pos", "revenue",
@@ -169,24 +181,42 @@ def revenue_lstm(order_lines: DataFrame, units: int = 32, epochs: int = 50,
     schema = T.StructType([T.StructField("weights", T.ArrayType(T.DoubleType())),
                            T.StructField("rows", T.LongType()),
                            T.StructField("loss", T.DoubleType())])
-    losses = []
+    losses, total = [], 0
     for _ in range(epochs):
         # One small row per partition: the partition's weights after its pass.
         results = train.mapInPandas(_epoch(flat, n_in, units, batch_size, lr), schema).collect()
         total = sum(r["rows"] for r in results)
         flat = list(np.sum([np.asarray(r["weights"]) * r["rows"] for r in results], axis=0) / total)
         losses.append(sum(r["loss"] * r["rows"] for r in results) / total)
+    return Trained(flat, rows, mean, scale, total, losses)
+
+
+def revenue_lstm(order_lines: DataFrame, units: int = 32, **settings) -> DataFrame:
+    """Train on the last time fold's training rows and score its test rows. One row per test
+    line: actual revenue, prediction, test RMSE and R squared, and the mean training loss of
+    the last epoch and of each epoch (in standardised units). ``settings`` are those of
+    ``train_network``."""
+    net = train_network(order_lines, units, **settings)
     out_schema = "line_id long, revenue double, prediction double"
-    scored = (rows.where(F.col("role") == "test").select("line_id", "revenue", "x")
-              .mapInPandas(_scorer(flat, n_in, units, mean, scale), out_schema)).checkpoint()
+    scored = (net.rows.where(F.col("role") == "test").select("line_id", "revenue", "x")
+              .mapInPandas(_scorer(net.weights, len(FEATURES), units, net.mean, net.scale), out_schema)).checkpoint()
     err = F.col("revenue") - F.col("prediction")
     metrics = scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"),
                          (1 - F.sum(err * err) / (F.var_pop("revenue") * F.count(F.lit(1))))
                          .alias("r2")).select(F.lit(0).alias("_k"), "rmse", "r2",
-                                              F.lit(losses[-1]).alias("train_loss"),
-                                              F.lit(losses).alias("epoch_losses"))
+                                              F.lit(net.losses[-1]).alias("train_loss"),
+                                              F.lit(net.losses).alias("epoch_losses"))
     # metrics is one row, attached by a broadcast equi-join.
     return (scored.withColumn("_k", F.lit(0)).join(F.broadcast(metrics), "_k").drop("_k"))
 
 
+def revenue_lstm_history(order_lines: DataFrame, **settings) -> DataFrame:
+    """For each epoch, the number of training rows and the mean squared error over them during the
+    epoch, in squared dollars."""
+    net = train_network(order_lines, **settings)
+    return order_lines.sparkSession.createDataFrame(
+        [(i, net.train_rows, loss * net.scale ** 2) for i, loss in enumerate(net.losses, 1)],
+        "epoch int, train_rows long, loss double")
+
+
 ship_by_value(__name__)

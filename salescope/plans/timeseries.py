@@ -13,12 +13,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.arma import PARAMS as ARMA_PARAMS
 from salescope.functions.arma import fit as fit_arma
+from salescope.functions.arima_orders import ORDERS, fit_order
 from salescope.functions.unit_root import adf_test, pacf_from_acf
 from salescope.plans.rollups import daily_revenue
 from salescope.workers import ship_by_value
@@ -235,11 +237,50 @@ def adf_stationarity_test(order_lines: DataFrame, train_end: str = TRAIN_END) ->
 def channel_stationarity_tests(order_lines: DataFrame, train_end: str = TRAIN_END) -> DataFrame:
     """ADF test of each channel's zero-filled daily training revenue."""
     series = training_series(order_lines, ["sales_channel"], first="overall", train_end=train_end)
-    return adf_by_key(series, ["sales_channel"], "revenue").select(
+    tests = adf_by_key(series, ["sales_channel"], "revenue")
+    # A channel whose lines have no dates has no series, but a row like one without revenue.
+    channels = order_lines.select("sales_channel").where("sales_channel is not null").distinct()
+    return channels.join(tests, "sales_channel", "left").select(
         "sales_channel", "adf_stat", "p_value", "used_lag", "nobs")
 
 
-RESIDUAL_TESTS = ["ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p", "skew", "kurtosis"]
+# Days that an order search needs at least.
+SEARCH_DAYS = 60
+
+
+def arima_order_search(order_lines: DataFrame, train_end: str = TRAIN_END,
+                       orders: Sequence[tuple[int, int, int]] = ORDERS) -> DataFrame:
+    """Every order (p, d, q) with or without a weekly term, fitted to each channel's daily training
+    revenue, and which of them has the lowest Akaike criterion.
+
+    A series is differenced once unless its unit-root test rejects at 5 percent. Each fit is a task
+    of its own. Constant series and those under SEARCH_DAYS days have no rows.
+    """
+    series = training_series(order_lines, ["sales_channel"], first="overall", train_end=train_end)
+    tests = adf_by_key(series, ["sales_channel"], "revenue").select(
+        "sales_channel", F.when(F.col("p_value") < 0.05, 0).otherwise(1).alias("d"))
+    days = F.sort_array(F.collect_list(F.struct("order_date", F.col("revenue").cast("double").alias("y"))))
+    whole = (series.groupBy("sales_channel")
+             .agg(days.alias("days"), F.count_distinct("revenue").alias("levels"))
+             .where((F.size("days") >= SEARCH_DAYS) & (F.col("levels") > 1)).join(tests, "sales_channel")
+             .select("sales_channel", "d", F.col("days.y").alias("y")))
+    each = F.explode(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip("pqs", o)]) for o in orders]))
+    fits = whole.select("sales_channel", "d", each.alias("order"), "y").select(
+        "sales_channel", "d", "order.*", "y")
+
+    def run(frames):
+        for frame in frames:
+            found = [fit_order(np.asarray(r.y), r.p, r.d, r.q, r.s) for r in frame.itertuples()]
+            yield frame.drop(columns="y").assign(**{c: [f[c] for f in found] for c in ("k", "loglik", "aic")})
+
+    fitted = spread_groups(fits, ["sales_channel", "p", "q", "s"]).mapInPandas(
+        run, "sales_channel string, d int, p int, q int, s int, k int, loglik double, aic double")
+    best = Window.partitionBy("sales_channel").orderBy("aic", "k", "p", "q")
+    return fitted.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+RESIDUAL_TESTS = ["ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p", "heteroskedasticity",
+                  "heteroskedasticity_p", "skew", "kurtosis"]
 _MODEL_COLUMNS = (["status string", "n int", "last_date date"]
                   + [f"{p} double" for p in ARMA_PARAMS]
                   + [f"se_{p} double" for p in ARMA_PARAMS]
@@ -314,7 +355,7 @@ def arima_residual_tests(order_lines: DataFrame, train_end: str = TRAIN_END) ->
     """One row of tests on the residuals of the ARMA(1,2) fit to daily training revenue, to see
     whether the model leaves structure unexplained. Null if the model could not be fitted."""
     model = fit_arma_by_key(training_series(order_lines, train_end=train_end), ())
-    return model.select("n", *RESIDUAL_TESTS)
+    return model.select(F.col("n").cast("long").alias("n"), *RESIDUAL_TESTS)
 
 
 def arima_forecast(order_lines: DataFrame, steps: int = 366,

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import regression, segmentation
+from salescope.plans import neural, regression, segmentation
+from salescope.plans.features import last_fold_rows
 from salescope.sources.tables import load_tables
 from tests.support import duck
 
@@ -63,6 +64,30 @@ def test_blobs_recovered(spark):
         assert len(labels) == 1
 
 
+def test_centers_move_until_they_are_stable(spark):
+    """From this start the centers need more than a hundred steps."""
+    points = spark.range(400).select(F.col("id").cast("double").alias("x")).coalesce(1).cache()
+    centers = [c[0] for c in segmentation.stable_centers(points, ["x"], [[float(i)] for i in range(10)])]
+    nearest = [min(range(10), key=lambda c: abs(x - centers[c])) for x in range(400)]
+    for i, center in enumerate(centers):
+        own = [x for x, c in enumerate(nearest) if c == i]
+        assert abs(sum(own) / len(own) - center) < 1e-9
+
+
+def test_no_segment_is_empty(spark):
+    points = spark.createDataFrame([(0.0,), (1.0,), (50.0,)], "x double")
+    far = [[0.0], [math.inf], [1e9]]
+    assert sorted(c[0] for c in segmentation.stable_centers(points, ["x"], far)) == [0.0, 1.0, 50.0]
+
+
+def test_losses_of_each_epoch(spark, sf001):
+    lines = load_tables(spark, sf001).order_lines.where("line_id % 20 = 0")
+    rows = neural.revenue_lstm_history(lines, epochs=4, lr=0.01, partitions=2).collect()
+    train = last_fold_rows(lines).where("role = 'train'").agg(F.count(F.lit(1)), F.var_pop("revenue")).first()
+    assert [r.epoch for r in rows] == [1, 2, 3, 4] and {r.train_rows for r in rows} == {train[0]}
+    assert 0 <= rows[-1].loss <= rows[0].loss and rows[-1].loss < train[1]
+
+
 def test_linear_recovers_exact_plane(spark):
     rnd = random.Random(5)
     rows = []

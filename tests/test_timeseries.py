@@ -1,6 +1,8 @@
 """Daily series and diagnostics against DuckDB; model fits on made-up series with known
 parameters."""
 
+import datetime
+import decimal
 import math
 import os
 
@@ -8,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.functions import arma
+from salescope.functions import arima_orders, arma
 from salescope.plans import timeseries as ts
 from salescope.sources.tables import load_tables
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, order_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -107,3 +109,63 @@ def test_residual_tests_tell_noise_from_structure(spark, sf001):
     assert arma.residual_tests(np.exp(noise))["jarque_bera_p"] < 1e-6
     row = ts.arima_residual_tests(load_tables(spark, sf001).order_lines).first()
     assert row.n > 600 and row.ljung_box_p > 0.01 and row.kurtosis > 0
+    assert row.heteroskedasticity > 0 and 0 <= row.heteroskedasticity_p <= 1
+    steady = np.r_[noise, noise]
+    assert arma.residual_tests(steady)["heteroskedasticity_p"] > 0.01
+    assert arma.residual_tests(noise * np.linspace(1, 3, 2000))["heteroskedasticity_p"] < 1e-6
+
+
+def test_variance_ratio_p_values():
+    # Upper 5 percent points of F with (h, h) degrees from printed tables.
+    for h, point in ((1, 161.45), (2, 19.0), (10, 2.978), (60, 1.534)):
+        assert abs(arma.equal_variance_p(point, h) - 0.1) < 1e-3
+        assert abs(arma.equal_variance_p(1 / point, h) - 0.1) < 1e-3
+
+
+def simulated(ar, ma, n, seed=1):
+    noise, out = np.random.default_rng(seed).standard_normal(n + 200), np.zeros(n + 200)
+    for t in range(n + 200):
+        out[t] = noise[t] + sum(a * out[t - i] for i, a in enumerate(ar, 1) if t >= i) + sum(
+            a * noise[t - i] for i, a in enumerate(ma, 1) if t >= i)
+    return out[200:]
+
+
+def test_likelihood_of_any_order_equals_the_dense_one():
+    weekly = -np.convolve([1, -0.5, 0.2], [1, 0, 0, 0, 0, 0, 0, -0.6])[1:]
+    for ar, ma in (([0.7], [0.4, 0.2]), (weekly, [-0.3]), ([], [0.95]), ([], [])):
+        ar, ma = np.array(ar), np.array(ma)
+        w, n = simulated(ar, ma, 150) + 3, 150
+        c = arima_orders.autocovariances(ar, ma, n - 1)
+        inverse = np.linalg.inv(c[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))])
+        for with_mean in (True, False):
+            e = w - (inverse @ w).sum() / inverse.sum() * with_mean
+            dense = -0.5 * (n * (math.log(2 * math.pi * (e @ inverse @ e) / n) + 1) - np.linalg.slogdet(inverse)[1])
+            assert abs(arima_orders.log_likelihood(w, ar, ma, with_mean) - dense) < 1e-6
+
+
+def test_fit_of_the_known_order_is_unchanged():
+    y = simulated([0.7], [0.4, 0.2], 400) * 500 + 9000
+    assert abs(arima_orders.fit_order(y, 1, 0, 2)["aic"] - arma.fit(y)["aic"]) < 0.01
+
+
+def test_order_search_recovers_simulated_orders(spark):
+    """Two made-up channels: one depends on the last two days, the other only on the week before. With
+    some other seeds the criterion prefers a longer model that fits by chance."""
+    days = [datetime.date(2018, 1, 1) + datetime.timedelta(days=i) for i in range(730)]
+    series = {"two days": simulated([0.5, 0.35], [], 730), "week": simulated([0] * 6 + [0.6], [], 730, seed=2)}
+    rows = [(name, day, decimal.Decimal(f"{100_000 + 9000 * v:.2f}"))
+            for name, values in series.items() for day, v in zip(days, values)]
+    rows += [("constant", day, decimal.Decimal("5.00")) for day in days]
+    lines = spark.createDataFrame(rows, "sales_channel string, order_date date, unit_price decimal(12,2)").selectExpr(
+        "*", "1 as order_quantity", "cast(0 as decimal(4,3)) as discount_applied")
+    found = ts.arima_order_search(lines).collect()
+    assert len(found) == 36 and all(r.k == r.p + r.q + r.s + 2 - r.d for r in found)
+    assert {r.sales_channel: (r.p, r.d, r.q, r.s) for r in found if r.chosen} == {
+        "two days": (2, 0, 0, 0), "week": (0, 0, 0, 1)}
+
+
+def test_channel_without_dates_has_a_row(spark):
+    lines = order_rows(spark, range(5), sales_channel="Online", order_date=None).union(
+        order_rows(spark, range(5, 9), sales_channel="In-Store"))
+    got = {r.sales_channel: r.nobs for r in ts.channel_stationarity_tests(lines).collect()}
+    assert set(got) == {"Online", "In-Store"} and got["Online"] is None
