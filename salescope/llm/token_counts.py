@@ -47,11 +47,13 @@ def limit_curve(histogram: DataFrame) -> DataFrame:
     documents with ``tokens_within`` tokens fit whole and ``documents_longer`` with
     ``tokens_longer`` do not; truncating leaves ``tokens_within + limit * documents_longer``
     tokens (``tokens_at_from`` at the first limit of the run). ``share_within`` is the share of
-    documents that fit, so a quantile is the first row that reaches it. An empty histogram gives
-    no rows.
+    documents that fit, so a quantile is the first row that reaches it. The first row begins at limit
+    0, also if no document is that short. An empty histogram gives no rows.
     """
     tokens = F.col("n_tokens") * F.col("documents")
-    rows = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    none = F.lit(0).cast("long")
+    shortest = histogram.agg(F.min("n_tokens").alias("least")).where("least > 0").select(none, none)
+    rows = histogram.select("n_tokens", "documents").union(shortest).withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     blocks = rows.groupBy("block").agg(F.sum("documents").alias("d"), F.sum(tokens).alias("t"),
                                        F.min("n_tokens").alias("first"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

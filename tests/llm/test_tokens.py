@@ -69,6 +69,13 @@ def test_limit_curve_against_brute_force(spark):
     assert token_counts.limit_curve(histogram.limit(0)).count() == 0
 
 
+def test_limits_below_the_shortest_document(spark):
+    histogram = spark.createDataFrame([(5, 2), (9, 1)], "n_tokens long, documents long")
+    rows = token_counts.limit_curve(histogram).orderBy("from_limit").collect()
+    assert [(r.from_limit, r.to_limit, r.documents_within, r.documents_longer, r.tokens_longer) for r in rows] == [
+        (0, 4, 0, 3, 19), (5, 8, 2, 1, 9), (9, None, 3, 0, 0)]
+
+
 def test_length_histogram(spark):
     docs = spark.createDataFrame([(None,), ("",), ("a b",), ("c d",)], "text string")
     got = token_counts.length_histogram(docs, byte_vocabulary(os.environ["TOKENIZER_DIR"])).collect()
