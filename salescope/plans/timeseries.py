@@ -273,7 +273,8 @@ def arima_order_search(order_lines: DataFrame, train_end: str = TRAIN_END,
             found = [fit_order(np.asarray(r.y), r.p, r.d, r.q, r.s) for r in frame.itertuples()]
             yield frame.drop(columns="y").assign(**{c: [f[c] for f in found] for c in ("k", "loglik", "aic")})
 
-    fitted = spread_groups(fits, ["sales_channel", "p", "q", "s"]).mapInPandas(
+    # More parts than usual, as some orders take much longer than others.
+    fitted = fits.repartition(2 * len(orders), "sales_channel", "p", "q", "s").mapInPandas(
         run, "sales_channel string, d int, p int, q int, s int, k int, loglik double, aic double")
     best = Window.partitionBy("sales_channel").orderBy("aic", "k", "p", "q")
     return fitted.withColumn("chosen", F.row_number().over(best) == 1)
