@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope import outputs
 from salescope.commits import TableLog
 from salescope.plans import (
-    features, growth, insights, intervals, jobs, line_versions, outlook, profiling, quality, regression,
-    reports, rollups, sales_mart, segmentation, summaries, timeseries,
+    features, growth, insights, intervals, jobs, line_versions, neighbours, neural, outlook, profiling,
+    quality, regression, reports, rollups, sales_mart, segmentation, summaries, timeseries,
 )
-from salescope.plans import neural
 from salescope.sources import feed
 from salescope.sources.catalog import register_tables
 from salescope.sources.tables import load_tables, read_table, table_path
@@ -269,6 +268,10 @@ def promotion_results(spark, path):
     return growth.promotion_results(t.order_lines, t.products, read_table(spark, path, "promotions"))
 
 
+def store_neighbours(spark, path):
+    return neighbours.store_neighbours(_lines(spark, path), read_table(spark, path, "store_locations"))
+
+
 def team_performance_intervals(spark, path):
     return intervals.team_performance_intervals(_lines(spark, path))
 
