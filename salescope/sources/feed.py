@@ -8,7 +8,7 @@ order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.schema import BUSINESS_COLUMNS, ORDER_FEED, ORDER_LINES
@@ -122,10 +122,8 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rejection_summary(feed: DataFrame) -> DataFrame:
     """Rejected records per batch and first failing field, with the batch's record count."""
-    parsed = parse_fields(unique_records(feed))
-    per_batch = parsed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_records"))
-    rejected = (parsed.where(F.col("failed_field").isNotNull())
-                .groupBy("batch_id", F.col("failed_field").alias("field"))
-                .agg(F.count(F.lit(1)).alias("rejected")))
-    return rejected.join(per_batch, "batch_id").select("batch_id", "field", "rejected",
-                                                       "batch_records")
+    counts = (parse_fields(unique_records(feed)).groupBy("batch_id", F.col("failed_field").alias("field"))
+              .agg(F.count(F.lit(1)).alias("rejected")))
+    # A batch has one row per failing field here, and one for its valid records.
+    whole = F.sum("rejected").over(Window.partitionBy("batch_id")).alias("batch_records")
+    return counts.select("batch_id", "field", "rejected", whole).where("field is not null")
