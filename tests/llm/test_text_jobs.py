@@ -1,5 +1,7 @@
 """All texts, addresses, cards and messages here are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +160,15 @@ def test_quality_on_held_out_labels(spark):
     assert (got[2000], got[2001], got[2002]) == (False, False, True)
     unlabelled = quality.score_documents(rows, labels.limit(0))
     assert unlabelled.where("keep").count() == len(docs) - 2
+
+
+def test_quality_of_documents_that_differ_only_in_their_words(spark):
+    # Made-up texts: all have the same shape, source and length; bad ones use other words.
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(400)]
+    docs = [(i, " ".join(rng.choice(vocabulary[i % 2::2] + vocabulary[:100]) for _ in range(60)), "en", "web")
+            for i in range(1600)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(800)], "doc_id long, quality int")
+    got = {r.doc_id: r.keep for r in quality.score_documents(rows, labels).collect()}
+    assert sum(got[i] == bool(i % 2) for i in range(800, 1600)) >= 780
