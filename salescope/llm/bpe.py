@@ -17,9 +17,11 @@ token ends in its document.
 from __future__ import annotations
 
 import base64
+import bisect
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -37,6 +39,8 @@ ship_by_value(__name__)
 CHUNK_CHARS = 500_000
 # Distinct words remembered per task before the memory is emptied.
 CACHE_WORDS = 150_000
+# Words of at least this many bytes are merged one at a time.
+LONG_WORD = 500
 
 # Character classes. The letters that can end a contraction have classes of their own.
 OTHER, APOSTROPHE, SPACE, WHITE, NUMBER, LETTER, ONE, R_OR_V, L, E = range(10)
@@ -188,8 +192,8 @@ def token_starts(kinds: np.ndarray) -> np.ndarray:
 # ------------------------------------------------------------------ merging and packing
 
 class PairMerger:
-    """Byte-pair merging of many words side by side: every round joins, in each word, the
-    leftmost adjacent pair of lowest rank."""
+    """Byte-pair merging: the leftmost adjacent pair of lowest rank in a word is joined until no
+    pair is a token. Short words are merged side by side, one pair of each per round."""
 
     def __init__(self, tokens: list[bytes]):
         ranks = {token: i for i, token in enumerate(tokens)}
@@ -202,6 +206,11 @@ class PairMerger:
         every = np.arange(1 << 16)
         self.of_bytes = self.rank(self.bytes[every >> 8], self.bytes[every & 255])
 
+    @cached_property
+    def joined(self) -> dict[int, int]:
+        """Rank by pair, as ``keys`` and ``ranks`` hold them; few tasks need it."""
+        return dict(zip(self.keys.tolist(), self.ranks.tolist()))
+
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair, ``none`` if the pair is no token."""
         wanted = left << 32 | right
@@ -247,6 +256,40 @@ class PairMerger:
         return np.concatenate([i for _, i in done])[order].astype(np.uint32), count
 
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word. A heap yields the next pair to join, so the time hardly
+        grows faster than the word's length."""
+        ids = self.bytes[np.frombuffer(word, np.uint8)]
+        ranks = np.append(self.rank(ids[:-1], ids[1:]), self.none)
+        places = np.flatnonzero(ranks < self.none)
+        heap = np.sort(ranks[places] << 32 | places).tolist()  # a sorted list is a heap
+        ids, ranks, end = ids.tolist(), ranks.tolist(), len(word)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+
+        def pair(left: int, right: int) -> None:
+            ranks[left] = rank = self.joined.get(ids[left] << 32 | ids[right], self.none)
+            if rank < self.none:
+                heapq.heappush(heap, rank << 32 | left)
+
+        while heap:
+            rank, at = divmod(heapq.heappop(heap), 1 << 32)
+            if ranks[at] != rank:
+                continue  # one of the two was joined with another neighbour
+            gone, ids[at] = after[at], rank
+            ranks[gone] = ranks[at] = self.none
+            after[at] = after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+                pair(at, after[at])
+            if at:
+                pair(before[at], at)
+        at, out = 0, []
+        while at < end:
+            out.append(ids[at])
+            at = after[at]
+        return np.array(out, np.uint32)
+
+
 class Encoder:
     """Encodes chunks of documents; remembers merged words between them."""
 
@@ -267,7 +310,11 @@ class Encoder:
         if len(self.known) > CACHE_WORDS:
             self.forget()
         if new := [w for w in words if w not in self.known]:
-            ids, counts = self.merger.merge(new)
+            new.sort(key=len)
+            long = bisect.bisect_left(new, LONG_WORD, key=len)
+            merged = [self.merger.merge_long(w) for w in new[long:]]
+            ids, counts = self.merger.merge(new[:long]) if long else (self.ids[:0], self.counts[:0])
+            ids, counts = np.concatenate([ids, *merged]), np.append(counts, [len(m) for m in merged]).astype(np.int64)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
         offsets = np.append(0, np.cumsum(self.counts))

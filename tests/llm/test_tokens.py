@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 
 import tiktoken
 
@@ -28,6 +29,19 @@ def test_encoder_equals_the_tokenizer_library_on_random_texts():
         expected.encode_ordinary(t) for t in texts]
 
 
+def test_very_long_words():
+    vocabulary = byte_vocabulary()
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("etaoinshrdlu") for _ in range(n)) for n in (499, 500, 3000, 1_000_000)]
+    texts += ["a" * 2001, "short words", "é漢" * 700, "=" * 999]
+    started = time.monotonic()
+    ids, begins = bpe.Encoder(vocabulary).encode(texts)
+    assert time.monotonic() - started < 60
+    expected = reference(vocabulary)
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [
+        expected.encode_ordinary(t) for t in texts]
+
+
 def test_digests_of_whole_documents_with_odd_rows(spark):
     vocabulary = byte_vocabulary()
     texts = [None, "", " ", "It's here", "x" * 5000, "word " * 300_000, "It's here"]
