@@ -18,6 +18,10 @@ from salescope.outputs import run_folder, write_table
 GAPS = (1, 2)
 LEAST_WORDS = 8
 
+# Shorter items must stand in the document word for word. They are found by their first four words:
+# two runs of three that overlap in two. Below four words nothing tells an item from common phrases.
+OVERLAP, LEAST_EXACT = -2, 4
+
 # Up to this many item hashes (32 bytes each) are sent to every task; more are joined by shuffle.
 BROADCAST_HASHES = 2_000_000
 
@@ -34,13 +38,13 @@ def _joined(first: Column, second: Column, apart: int, *tag) -> Column:
     return F.zip_with(first, later, lambda a, b: F.xxhash64(a, b, *tag))
 
 
-def masked_hashes(rows: DataFrame, keep: str, place: str) -> DataFrame:
+def masked_hashes(rows: DataFrame, keep: str, place: str, gaps: tuple[int, ...] = GAPS) -> DataFrame:
     """``(keep, place, hash)`` of every mask at every position of the ``words`` column."""
     rows = rows.select(keep, F.transform("words", lambda w: F.xxhash64(w)).alias("one"))
     rows = rows.select(keep, "one", _joined(F.col("one"), F.col("one"), 1).alias("two"))
     rows = rows.select(keep, _joined(F.col("two"), F.col("one"), 2).alias("run"))
     rows = rows.select(keep, F.size("run").alias("n"), F.concat(*[
-        _joined(F.col("run"), F.col("run"), 3 + gap, F.lit(gap)) for gap in GAPS]).alias("all"))
+        _joined(F.col("run"), F.col("run"), 3 + gap, F.lit(gap)) for gap in gaps]).alias("all"))
     # An outer explode: the inner one would first compute its whole array once more to test it.
     return (rows.select(keep, "n", F.posexplode_outer("all").alias("slot", "hash"))
             .where(F.col("hash").isNotNull())
@@ -49,10 +53,14 @@ def masked_hashes(rows: DataFrame, keep: str, place: str) -> DataFrame:
 
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (key, item, offset): where in the document the item would begin."""
-    seeds = masked_hashes(items, "item", "item_at")
+    seeds, gaps = masked_hashes(items.where(F.size("words") >= LEAST_WORDS), "item", "item_at"), GAPS
+    short = items.where(F.size("words") < LEAST_WORDS)
+    if not short.isEmpty():
+        seeds = seeds.union(masked_hashes(short, "item", "item_at", (OVERLAP,)).where("item_at = 0"))
+        gaps += (OVERLAP,)
     if seeds.count() <= BROADCAST_HASHES:
         seeds = F.broadcast(seeds)
-    found = masked_hashes(docs, "key", "doc_at").join(seeds, "hash")
+    found = masked_hashes(docs, "key", "doc_at", gaps).join(seeds, "hash")
     return found.select("key", "item", (F.col("doc_at") - F.col("item_at")).alias("offset")).distinct()
 
 
@@ -63,8 +71,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     An item is found if ``least_share`` of its words stand in the document at their places, or if
     a stretch has at least ``least_run`` more equal than different words. Items of fewer than
-    ``LEAST_WORDS`` words cannot be told from chance and match nothing, nor do null and empty
-    texts. Items of equal words are searched once and reported each; rows with equal keys are
+    ``LEAST_WORDS`` words are found only word for word, and those of fewer than ``LEAST_EXACT``
+    match nothing, nor do null and empty texts. Items of equal words are searched once and reported each; rows with equal keys are
     searched each and reported together.
     """
     whole = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("body"))
@@ -72,7 +80,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     named = benchmark.select(F.col(item).alias("name"),
                              words_of(F.col(item_text).cast("string")).alias("item_words"))
     named = named.withColumn("item_words", F.array_remove("item_words", "")).where(
-        F.size("item_words") >= LEAST_WORDS).withColumn(
+        F.size("item_words") >= LEAST_EXACT).withColumn(
         "item", F.xxhash64("item_words"))
     items = named.groupBy("item").agg(F.first("item_words").alias("item_words"))
     hits = write_table(_hits(rows, items.withColumnRenamed("item_words", "words")),
@@ -96,7 +104,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
         F.size("equal").alias("size"),
         F.aggregate("equal", start, extend, lambda run: run["best"]).alias("run"))
     share = F.col("matched") / F.col("size")
-    best = (scored.where((share >= least_share) | (F.col("run") >= least_run))
+    enough = F.when(F.col("size") < LEAST_WORDS, 1.0).otherwise(least_share)
+    best = (scored.where((share >= enough) | (F.col("run") >= least_run))
             .groupBy("key", "item").agg(F.max(F.struct(
                 "matched", share.alias("share"), (-F.col("offset")).alias("back"))).alias("best")))
     return best.join(named.select("item", "name"), "item").select(

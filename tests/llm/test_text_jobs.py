@@ -28,6 +28,28 @@ def test_contaminated_tolerates_replaced_words(spark):
     assert decontaminate.contaminated(docs_of(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_contaminated_by_short_items_word_for_word(spark):
+    items = ["What is the capital city of France?", "one two three four", "one two three", "a b c d e f g"]
+    texts = ["Quiz: what is the capital city of France", "What is the capital town of France?", "One, two; three four",
+             "four one two three", "x a b c d e f h", "z a b c d e f g a b c d", "what is the capital", ITEM]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontaminate.contaminated(docs_of(spark, texts), bench).collect()
+    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(0, 0, 1), (2, 1, 0), (5, 3, 1)}
+
+
+def test_contaminated_equals_brute_force(spark):
+    # Made-up texts of few words, so that items also occur by chance and in part.
+    rng = random.Random(9)
+    items = [[rng.choice("abcd") for _ in range(rng.randint(4, 10))] for _ in range(30)]
+    texts = [[rng.choice("abcd") for _ in range(rng.randint(0, 60))] for _ in range(60)]
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if any(text[at:at + len(item)] == item for at in range(len(text)))}
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)],
+                                  "item_id long, text string")
+    got = decontaminate.contaminated(docs_of(spark, [" ".join(t) for t in texts]), bench, least_share=1.0)
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and len(expected) > 20
+
+
 def test_licenses_by_closest_template(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     texts = ["Some prose.\n" + notice + "\nMore prose", "released under\nthe MIT license", None, "",
