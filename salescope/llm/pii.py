@@ -1,8 +1,9 @@
 """Replace personal data in texts by format-preserving pseudonyms.
 
-E-mail addresses, payment card numbers, phone numbers, IPv4 addresses and dates are found in the
-text, validated, and permuted within their own format by a keyed Feistel network: digits stay
-digits, letters stay letters, card numbers keep a valid check digit and dates stay dates. The
+E-mail addresses, payment card numbers, bank accounts (IBAN), social security numbers, phone
+numbers, IP addresses and dates are found in the text, validated, and permuted within their own
+format by a keyed Feistel network: digits stay digits, letters stay letters, card and account numbers
+keep valid check digits and dates stay dates. The
 permutation depends on the key and the value alone, so equal values get equal pseudonyms in every
 document, however they are punctuated, and different values never collide.
 """
@@ -25,12 +26,34 @@ CARD_GROUPS = (r"\d{13,19}", r"(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3}",
 PHONE = (r"(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
          r"|(?<![\w+])\+(?!1)\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\w)"
          r"|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])")
+# Ten digits without separators, if area code and exchange are possible ones.
+PHONE += r"|(?<![\w.+-])[2-9]\d\d[2-9]\d{6}(?![\w-]|\.\d)"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 DATE = r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})(?![\w/-])"
-PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE))
+SSN = r"(?<![\w-])(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+# Global, private and link-local addresses; other colons between digits are times or slices.
+IPV6 = (r"(?<![\w:.])(?:[23][0-9A-Fa-f]|[Ff][CcDdEe])[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{1,4}){7}"
+        r"|(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:]|\.\d)")
+
+# Length of the account numbers of each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV", 22: "BG BH DE GB GE IE ME RS", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+    32: "LC", 33: "RU"}
+IBAN = r"(?<!\w)(?:%s)(?!\w)" % "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items())
+BEFORE_CARDS = (EMAIL, DATE, IBAN, IPV6, SSN, IPV4)
+PERSONAL = "|".join((*BEFORE_CARDS, PHONE))
 
 # Dates are permuted among these days: 17 x 4297 of them.
 FIRST_DAY, LAST_DAY, DAY_FACTORS = "1900-01-01", "2099-12-31", (17, 4297)
+# Social security numbers have 898 areas (1 to 899 without 666), 99 groups and 9999 serials.
+SSN_FACTORS = (898, 99 * 9999)
+ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+HEX_ALPHABETS = ("0123456789", "abcdef")
 
 
 def _let(value: Column, use) -> Column:
@@ -63,16 +86,17 @@ def permute_number(number: Column, factors: tuple[int, int], key: str, purpose:
                        lambda half: half["moved"] * b + half["other"])
 
 
-def permute_characters(value: Column, key: str, purpose: str) -> Column:
-    """Keyed permutation of the strings that have digits, small and capital ASCII letters in the
-    same places as ``value``; other characters stay."""
+def permute_characters(value: Column, key: str, purpose: str,
+                       alphabets: tuple[str, ...] = ALPHABETS) -> Column:
+    """Keyed permutation of the strings that have characters of the same alphabets (digits, small
+    and capital ASCII letters) in the same places as ``value``; other characters stay."""
     cut = F.ceil(F.length(value) / 2).cast("int")
     halves = F.struct(F.substring(value, F.lit(1), cut).alias("moved"),
                       F.substring(value, cut + 1, F.length(value)).alias("other"))
 
     def shifted(c, by):
         out = c
-        for alphabet in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+        for alphabet in alphabets:
             at = F.instr(F.lit(alphabet), c) - 1
             out = F.when(c.between(alphabet[0], alphabet[-1]), F.substring(
                 F.lit(alphabet), ((at + by) % len(alphabet) + 1).cast("int"), F.lit(1))).otherwise(out)
@@ -88,11 +112,11 @@ def permute_characters(value: Column, key: str, purpose: str) -> Column:
                        lambda half: F.concat(half["moved"], half["other"]))
 
 
-def _in_place(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced, in order, by ``digits``."""
+def _in_place(value: Column, digits: Column, slot: str = "[0-9]") -> Column:
+    """``value`` with its digits (or what else ``slot`` matches) replaced, in order, by ``digits``."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
     return F.aggregate(F.split(value, ""), start, lambda done, c: F.when(
-        c.between("0", "9"),
+        c.rlike(slot),
         F.struct(F.concat(done["text"], F.substring(digits, done["next"], F.lit(1))).alias("text"),
                  (done["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["next"].alias("next"))),
@@ -113,7 +137,7 @@ def personal_pattern(text: Column) -> Column:
     valid = F.filter(F.array_distinct(F.concat(*found)),
                      lambda card: valid_check_digit(F.regexp_replace(card, r"\D", "")))
     named = _let(valid, lambda cards: F.when(F.size(cards) > 0, F.concat(
-        F.lit("|".join((EMAIL, DATE, IPV4, f"{START}(?:"))), F.array_join(cards, "|"),
+        F.lit("|".join((*BEFORE_CARDS, f"{START}(?:"))), F.array_join(cards, "|"),
         F.lit(f"){CARD_END}|{PHONE}"))))
     return F.coalesce(F.when(text.rlike(r"\d(?:[ -]?\d){12}"), named), F.lit(PERSONAL))
 
@@ -139,6 +163,43 @@ def _phone(value: Column, key: str) -> Column:
         F.regexp_replace(rest, r"\D", ""), key, "phone")))
 
 
+def _account_remainder(code: Column) -> Column:
+    """An account number modulo 97, its country and check digits last and letters read as 10 to 35."""
+    moved = F.concat(F.substring(code, F.lit(5), F.length(code)), F.substring(code, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda n, c: (F.when(
+        c.between("0", "9"), n * 10 + c.try_cast("int")).otherwise(n * 100 + F.ascii(c) - 55) % 97).cast("int"))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """Country and the kind of each character stay; the check digits are computed anew."""
+    def moved(code: Column) -> Column:
+        country = F.substring(code, 1, 2)
+        account = permute_characters(F.substring(code, F.lit(5), F.length(code)), key, "iban")
+        return _let(account, lambda a: F.concat(country, F.lpad((F.lit(98) - _account_remainder(
+            F.concat(country, F.lit("00"), a))).cast("string"), 2, "0"), a))
+
+    return _let(F.replace(value, F.lit(" "), F.lit("")), lambda code: F.when(
+        _account_remainder(code) == 1, _in_place(value, moved(code), "[^ ]")))
+
+
+def _ipv6(value: Column, key: str) -> Column:
+    """The first group, which tells the kind of address, stays; letters become small."""
+    return F.concat(F.lower(F.substring(value, 1, 4)), permute_characters(
+        F.lower(F.substring(value, F.lit(5), F.length(value))), key, "ipv6", HEX_ALPHABETS))
+
+
+def _ssn(digits: Column, value: Column, key: str) -> Column:
+    area, group, serial = (F.substring(digits, at, n).cast("bigint") for at, n in ((1, 3), (4, 2), (6, 4)))
+    number = ((F.when(area > 666, area - 2).otherwise(area - 1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(n: Column) -> Column:
+        place = F.floor(n / SSN_FACTORS[1])
+        return F.format_string("%03d%02d%04d", F.when(place >= 665, place + 2).otherwise(place + 1),
+                               F.floor(n / 9999) % 99 + 1, n % 9999 + 1)
+
+    return _in_place(value, _let(permute_number(number, SSN_FACTORS, key, "ssn"), written))
+
+
 def _ipv4(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("bigint"))
     number = F.aggregate(parts, F.lit(0).cast("bigint"), lambda n, p: n * 256 + p)
@@ -166,6 +227,9 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     return (F.when(value.contains("@"), _email(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+            .when(value.rlike("^[A-Z]{2}"), _iban(value, key))
+            .when(value.contains(":"), _ipv6(value, key))
+            .when(value.rlike(f"^(?:{SSN})$"), _ssn(digits, value, key))
             .when(value.rlike(f"^(?:{IPV4})$"), _ipv4(value, key))
             .when((F.length(digits) >= 13) & valid_check_digit(digits), _card(digits, value, key))
             .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key)))
@@ -179,16 +243,18 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     replaced.
     """
     source = F.col(text)
-    pattern = F.col("_pattern")
-    found = F.when(pattern.isNotNull(), F.regexp_extract_all(source, pattern, F.lit(0)))
+    # Names longer than any column of the input clash with none.
+    wide = "_" * max(map(len, docs.columns))
+    pattern, found, new = (F.col(f"{wide}{name}") for name in ("pattern", "found", "new"))
+    finds = F.when(pattern.isNotNull(), F.regexp_extract_all(source, pattern, F.lit(0)))
     # Texts without a find are passed on untouched; the others are cut at the finds and rejoined.
-    out = docs.withColumn("_pattern", F.when(source.rlike("[0-9@]"), personal_pattern(source)))
-    out = out.withColumn("_found", F.when(F.size(found) > 0, found))
-    out = out.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    values = F.zip_with("_new", "_found", lambda new, old: F.coalesce(new, old))
+    out = docs.withColumn(f"{wide}pattern", F.when(source.rlike("[0-9@]"), personal_pattern(source)))
+    out = out.withColumn(f"{wide}found", F.when(F.size(finds) > 0, finds))
+    out = out.withColumn(f"{wide}new", F.transform(found, lambda v: pseudonym(v, key)))
+    values = F.zip_with(new, found, lambda changed, old: F.coalesce(changed, old))
     joined = F.array_join(F.zip_with(F.split(source, pattern, -1), values, lambda piece, value:
                                      F.concat(piece, F.coalesce(value, F.lit("")))), "")
-    return (out.withColumn(text, F.when(F.col("_found").isNotNull(), joined).otherwise(source))
+    return (out.withColumn(text, F.when(found.isNotNull(), joined).otherwise(source))
             .withColumn("personal_values", F.coalesce(F.size(F.filter(
-                "_new", lambda v: v.isNotNull())), F.lit(0)))
-            .drop("_pattern", "_found", "_new"))
+                new, lambda v: v.isNotNull())), F.lit(0)))
+            .drop(*(f"{wide}{name}" for name in ("pattern", "found", "new"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def byte_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret of the pseudonyms, from the setting ``spark.salescope.pseudonym.key``. Without
-    one, a published default is used, whose pseudonyms anyone can reverse."""
-    return spark.conf.get("spark.salescope.pseudonym.key", "salescope")
+    one, each run draws its own and forgets it: equal values are then linked within the run only."""
+    return spark.conf.get("spark.salescope.pseudonym.key", None) or secrets.token_hex(32)
 
 
 def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:

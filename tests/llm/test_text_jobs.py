@@ -110,6 +110,30 @@ def test_cards_beside_other_numbers(spark):
     assert got[-1].startswith(new_spaced) and "010-9999" not in got[-1]
 
 
+def test_accounts_addresses_and_plain_numbers(spark):
+    # Published example accounts; the other numbers are made up.
+    personal = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32",
+                "NO93 8601 1117 947", "123-45-6789", "899-99-9999", "2001:db8:85a3:0:0:8a2e:370:7334",
+                "fe80::1ff:fe23:4567:890a", "4155552671", "415-555-2671"]
+    other = ["DE88 3704 0044 0532 0130 00", "000-12-3456", "666-12-3456", "123-00-4567", "a[1::2] at 12:30:45",
+             "std::dead::beef", "1600000000", "12345678901", "3.1415926535"]
+    docs = spark.createDataFrame([(i, f"See {v}, AND more.", "kept") for i, v in enumerate(personal + other)],
+                                 "doc_id long, text string, _found string")
+    rows = pii.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert {r._found for r in rows} == {"kept"}
+    new = [r.text[4:-11] for r in rows]
+    assert [n for n, old in zip(new, personal + other) if n == old] == other
+    assert [r.personal_values for r in rows] == [1] * len(personal) + [0] * len(other)
+    for old, changed in zip(personal, new):
+        assert [c.isalnum() or c for c in old] == [c.isalnum() or c for c in changed]
+    assert new[0].replace(" ", "") == new[1] and new[8] == new[9].replace("-", "")
+    for account in new[1:4]:
+        code = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    again = spark.createDataFrame([(i, v) for i, v in enumerate(new[4:8])], "doc_id long, text string")
+    assert pii.pseudonymise(again, "key").where("personal_values = 1").count() == 4
+
+
 @pytest.mark.parametrize("factors", [(17, 61), (10, 10)])
 def test_number_permutation_is_one_to_one(spark, factors):
     n = factors[0] * factors[1]
