@@ -1,9 +1,9 @@
 """Find documents whose sets of five-word shingles are similar (Jaccard).
 
-Each document gets a MinHash signature, cut into the tries of an LSH forest: documents in one
-subtree of a trie are compared. The matched prefix starts long and is shortened until a pair at the
-threshold is found with the target recall. All candidates are then verified on their whole
-shingle sets.
+Each document gets a MinHash signature, cut into the labels of an LSH forest: sorted, the labels of
+one tree form a prefix trie, and documents below one node are compared on their whole shingle sets.
+The matched prefix starts long. How many trees each link was seen in tells how many links no tree
+has shown; while those are too many, the prefix is shortened and the pairs that now meet are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.buckets import ids_of, link_members, shared_buckets
@@ -26,12 +26,18 @@ ship_by_value(__name__)
 
 WORDS = 5  # per shingle; a shorter text is one shingle
 THRESHOLD = 0.8
-TREES, LONGEST, RECALL = 20, 10, 0.999
+TREES = 20
+# A label holds this many MinHash values, the first in 16 bits and the others in 12.
+LONGEST = 5
+# The first prefix shows each pair at the threshold with this probability.
+FIRST_RECALL = 0.999
+# Prefixes are shortened until this share of all links is found.
+RECALL = 0.9999
 CHUNK_BYTES = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: int = TREES,
+def prefix_length(recall: float, threshold: float = THRESHOLD, trees: int = TREES,
                   longest: int = LONGEST) -> int:
     """The longest prefix at which a pair at the threshold still meets in one of the tries with
     the wanted probability."""
@@ -41,6 +47,13 @@ def prefix_length(threshold: float = THRESHOLD, recall: float = RECALL, trees: i
     return length
 
 
+def lost_share(found: int, once: int, twice: int) -> float:
+    """Estimated share of links that no tree has shown, from the links found and those that exactly
+    one and exactly two trees have shown (Chao's estimator of unseen species)."""
+    lost = once * (once - 1) / (2 * (twice + 1))
+    return lost / (found + lost) if lost else 0.0
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX
     return x ^ (x >> np.uint64(29))
@@ -86,10 +99,9 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, same1, same2, keys)`` of each (doc_id, text) that has words: two hashes that
-    documents with equal shingles share, and the subtree the document is in per trie."""
-    depth = prefix_length()
-    factors = np.random.default_rng(7).integers(0, 1 << 63, (TREES, depth), np.uint64) * 2 + 1
+    """``(doc_id, same1, same2, labels)`` of each (doc_id, text) that has words: two hashes that
+    documents with equal shingles share, and the document's label in each tree."""
+    factors = np.random.default_rng(7).integers(0, 1 << 63, (TREES, LONGEST), np.uint64) * 2 + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,20 +111,26 @@ def signatures(docs: DataFrame) -> DataFrame:
                 if not len(rows):
                     continue
                 at, buffer = begins[rows], np.empty_like(hashes)
-                keys = np.zeros((len(rows), TREES), np.uint64)
+                labels = np.zeros((len(rows), TREES), np.uint64)
                 for tree in range(TREES):
-                    for factor in factors[tree]:
+                    for level, factor in enumerate(factors[tree]):
                         least = np.minimum.reduceat(np.multiply(hashes, factor, out=buffer), at)
-                        keys[:, tree] = _mixed(keys[:, tree] ^ least)
+                        bits = np.uint64(12 if level else 16)
+                        labels[:, tree] = labels[:, tree] << bits | _mixed(least) >> np.uint64(64) - bits
                 same = [np.add.reduceat(x, at).view(np.int64) for x in (hashes, _mixed(hashes))]
-                offsets = pa.array(np.arange(0, keys.size + 1, TREES, dtype=np.int32))
+                offsets = pa.array(np.arange(0, labels.size + 1, TREES, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)).take(pa.array(rows)),
                      pa.array(same[0]), pa.array(same[1]),
-                     pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)))],
-                    ["doc_id", "same1", "same2", "keys"])
+                     pa.ListArray.from_arrays(offsets, pa.array(labels.ravel().view(np.int64)))],
+                    ["doc_id", "same1", "same2", "labels"])
+
+    return docs.mapInArrow(run, "doc_id long, same1 long, same2 long, labels array<long>")
 
-    return docs.mapInArrow(run, "doc_id long, same1 long, same2 long, keys array<long>")
+
+def _nodes(length: int) -> Column:
+    """The node that each label is below, ``length`` values from the root."""
+    return F.transform("labels", lambda label: F.shiftrightunsigned(label, 12 * (LONGEST - length)))
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -150,6 +168,26 @@ def similar_sets(left: list[bytes], right: list[bytes], threshold: float = THRES
     return common >= threshold * (sizes[:len(left), None] + sizes[len(left):] - common) - 1e-6
 
 
+def forest_links(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between ``items`` (id, weight, labels), as `link_members` returns them; ``texts`` has
+    the (doc_id, text) of each."""
+    spark, links, seen = items.sparkSession, None, np.zeros(3, int)
+    length, last = prefix_length(FIRST_RECALL), prefix_length(RECALL)
+    keys, compared = _nodes(length), 0
+    while True:
+        keyed = items.withColumn("keys", keys).drop("labels")
+        members = write_table(shared_buckets(keyed, compared), run_folder(spark, "buckets"))
+        wanted = texts.join(ids_of(members), texts.doc_id == F.col("id"), "left_semi")
+        sets = shingle_sets(wanted).groupBy("id").agg(F.max("payload").alias("payload"))
+        new = link_members(members, keyed.join(sets, "id"), similar_sets, TREES)
+        links = new if links is None else links.union(new)
+        # Links of earlier turns keep their counts, which are at most too low: the loss is overstated.
+        seen += [n or 0 for n in new.agg(*(F.sum(F.col("met")[i]) for i in range(3))).first()]
+        if length <= last or lost_share(*seen.tolist()) <= 1 - RECALL:
+            return links
+        keys, compared, length = F.concat(_nodes(length), _nodes(length - 1)), TREES, length - 1
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, class_id, n_links)`` for every row of ``docs``.
 
@@ -164,22 +202,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
                         run_folder(spark, "signatures"))
     equal = ["same1", "same2"]
     copies = known.groupBy(*equal).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("weight"),
-                                       F.first("keys").alias("keys"))
+                                       F.first("labels").alias("labels"))
     # A repeated key with different texts stands for one of them in the search.
     items = write_table(copies.groupBy("id").agg(
-        F.max_by(F.struct(*equal, "weight", "keys"), F.struct("weight", *equal)).alias("i"))
+        F.max_by(F.struct(*equal, "weight", "labels"), F.struct("weight", *equal)).alias("i"))
         .select("id", "i.*"), run_folder(spark, "distinct_texts"))
-    members = write_table(shared_buckets(items), run_folder(spark, "buckets"))
-    wanted = texts.join(ids_of(members), texts.doc_id == F.col("id"), "left_semi")
-    sets = shingle_sets(wanted).groupBy("id").agg(F.max("payload").alias("payload"))
-    links = link_members(members, items.join(sets, "id"), similar_sets)
+    links = forest_links(items, texts)
 
     groups = connected_components(links, "id", "root").withColumnRenamed("node", "id")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = (copies.drop("keys").join(counts, "id", "left").join(groups, "id", "left")
+    classes = (copies.drop("labels").join(counts, "id", "left").join(groups, "id", "left")
                .select(*equal, F.coalesce("component", "id").alias("class_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")))
-    found = known.drop("keys").join(classes, equal).select("doc_id", "class_id", "n_links")
+    found = known.drop("labels").join(classes, equal).select("doc_id", "class_id", "n_links")
     # Rows without words have no signature and form classes of their own.
     silent = texts.join(known.select("doc_id").distinct(), "doc_id", "left_anti").select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))

@@ -2,8 +2,9 @@ import math
 import random
 
 import numpy as np
+import pytest
 
-from salescope.llm import embeddings, ngram_join
+from salescope.llm import buckets, embeddings, ngram_join
 from salescope.llm.components import connected_components
 
 
@@ -48,11 +49,43 @@ def test_similar_documents_equal_brute_force(spark):
 
 
 def test_prefix_is_as_long_as_the_recall_allows():
-    length = ngram_join.prefix_length(0.8, 0.999, 20, 10)
+    length = ngram_join.prefix_length(0.999, 0.8, 20, 10)
     found = [1 - (1 - 0.8 ** n) ** 20 for n in (length, length + 1)]
     assert found[0] >= 0.999 > found[1]
 
 
+def test_lost_links_are_estimated_from_those_seen_rarely():
+    rng = np.random.default_rng(4)
+    for chance in (0.05, 0.1, 0.2):
+        seen = rng.binomial(20, chance, 200_000)
+        share = ngram_join.lost_share((seen > 0).sum(), (seen == 1).sum(), (seen == 2).sum())
+        assert abs(share - (seen == 0).mean()) < 0.02
+    assert ngram_join.lost_share(0, 0, 0) == 0
+
+
+@pytest.mark.parametrize("changed, turns", [(1, 1), (3, 2)])
+def test_prefixes_are_shortened_only_when_links_are_lost(spark, monkeypatch, changed, turns):
+    """Pairs of texts of 140 words: one changed word leaves a Jaccard of 0.93, three leave 0.801."""
+    rng, texts, calls = random.Random(3), [], []
+    for _ in range(4000):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(140)]
+        copy = list(base)
+        for at in (20, 60, 100)[:changed]:
+            copy[at] = "changed"
+        texts += [" ".join(base), " ".join(copy)]
+
+    def counting(*args):
+        calls.append(args)
+        return buckets.shared_buckets(*args)
+
+    monkeypatch.setattr(ngram_join, "shared_buckets", counting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = ngram_join.similar_documents(docs).collect()
+    assert len(calls) == turns
+    assert len(got) == len(texts)
+    assert sum(r.n_links == 1 and r.class_id == r.doc_id // 2 * 2 for r in got) >= len(texts) - 2
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(2)
     rows = []
