@@ -5,6 +5,7 @@ import datetime
 import decimal
 import math
 import os
+import time
 
 import numpy as np
 import pytest
@@ -169,3 +170,21 @@ def test_channel_without_dates_has_a_row(spark):
         order_rows(spark, range(5, 9), sales_channel="In-Store"))
     got = {r.sales_channel: r.nobs for r in ts.channel_stationarity_tests(lines).collect()}
     assert set(got) == {"Online", "In-Store"} and got["Online"] is None
+
+
+def test_many_series_are_fitted_side_by_side():
+    """A store's fit does not depend on the others, and thousands of stores take minutes."""
+    rng = np.random.default_rng(4)
+    many = [np.convolve(rng.normal(size=n + 2), [1, 0.4, 0.2], "valid") + 5 for n in [300, 120, 9, *[200] * 61]]
+    start = time.process_time()
+    together = arma.fit_many(many)
+    assert time.process_time() - start < 0.25 * len(many)
+    assert together[2]["status"] == "skipped" and [f["n"] for f in together] == [len(y) for y in many]
+    for i in (0, 1, 5):
+        assert arma.fit(many[i])["estimate"] == together[i]["estimate"]
+        phi, t1, t2 = (together[i]["estimate"][p] for p in ("phi", "theta1", "theta2"))
+        mu, sigma2 = together[i]["estimate"]["mu"], together[i]["estimate"]["sigma2"]
+        assert abs(arma.loglik(many[i], mu, phi, t1, t2, sigma2) - together[i]["loglik"]) < 1e-6
+        block = arma.SeriesBlock([many[i]])
+        exact = block.loglik(np.arange(1), *[np.array([v]) for v in (mu, phi, t1, t2, sigma2)])[0]
+        assert abs(exact - together[i]["loglik"]) < 1e-6
