@@ -6,10 +6,10 @@ the forget gate and recurrent weights never act and the cell reduces to
     i = sigmoid(x Wi + bi), g = relu(x Wc + bc), o = sigmoid(x Wo + bo)
     h = o * relu(i * g),    y = h w + b
 
-Training is iterative parameter mixing: each epoch the current weights go to every
-partition with the task, ``mapInPandas`` runs mini-batch Adam over that partition's rows in
-a fixed order, and the driver averages the returned weights by row count. Only the ~1,300
-weights travel; rows never leave the executors. Features are min-max scaled with bounds from
+Training is iterative parameter mixing: the rows are dealt to parts of bounded size. Each epoch the
+current weights go to every part, mini-batch Adam runs over the part's rows in a fixed order, and the
+weights of all parts are averaged by row count. A task trains several parts in step, so that one numpy
+call serves them all. Only the ~1,300 weights travel; rows never leave the executors. Features are min-max scaled with bounds from
 the training rows of the last expanding fold; the revenue label is standardised.
 """
 
@@ -72,28 +72,6 @@ def predict(weights: dict, x: np.ndarray) -> np.ndarray:
     return (o * np.maximum(i * g, 0.0)) @ weights["w"] + weights["b"]
 
 
-def gradients(weights: dict, x: np.ndarray, y: np.ndarray):
-    """Mean squared error of a batch and its gradient with respect to every weight."""
-    zi = x @ weights["Wi"] + weights["bi"]
-    zg = x @ weights["Wc"] + weights["bc"]
-    zo = x @ weights["Wo"] + weights["bo"]
-    i, g, o = _sigmoid(zi), np.maximum(zg, 0.0), _sigmoid(zo)
-    c = i * g
-    h = o * c
-    err = h @ weights["w"] + weights["b"] - y
-    n = len(y)
-    dy = 2.0 * err / n
-    dh = np.outer(dy, weights["w"])
-    do, dc = dh * c, dh * o
-    dzo = do * o * (1 - o)
-    dzi = dc * g * i * (1 - i)
-    dzg = dc * i * (zg > 0)
-    grads = {"w": h.T @ dy, "b": float(dy.sum()),
-             "Wi": x.T @ dzi, "bi": dzi.sum(0), "Wc": x.T @ dzg, "bc": dzg.sum(0),
-             "Wo": x.T @ dzo, "bo": dzo.sum(0)}
-    return float(np.mean(err * err)), grads
-
-
 def mini_batches(frames, size: int):
     """Features and labels of ``size`` rows at a time, also across frames; the last may be
     smaller. One frame is in memory at a time."""
@@ -111,26 +89,99 @@ def mini_batches(frames, size: int):
         yield np.stack(rest["x"].to_numpy()).astype(float), rest["y"].to_numpy(dtype=float)
 
 
-def _epoch(flat, n_in, units, batch_size, lr):
-    """Partition task: Adam over the partition's rows, one pass, in row order."""
-    def run(batches):
-        weights = _unflatten(flat, n_in, units)
-        m = {k: np.zeros_like(v) for k, v in weights.items()}
-        v2 = {k: np.zeros_like(v) for k, v in weights.items()}
-        b1, b2, eps = 0.9, 0.999, 1e-7
-        total, rows, step = 0.0, 0, 0
-        for x, y in mini_batches(batches, batch_size):
-            loss, grads = gradients(weights, x, y)
-            total, rows, step = total + loss * len(y), rows + len(y), step + 1
-            for k in weights:
-                m[k] = b1 * m[k] + (1 - b1) * grads[k]
-                v2[k] = b2 * v2[k] + (1 - b2) * np.square(grads[k])
-                mhat = m[k] / (1 - b1 ** step)
-                vhat = v2[k] / (1 - b2 ** step)
-                weights[k] = weights[k] - lr * mhat / (np.sqrt(vhat) + eps)
-        if rows:
-            yield pd.DataFrame({"weights": [_flatten(weights)], "rows": [rows],
-                                "loss": [total / rows]})
+# More rows than this for each part make more parts, and a task trains at most so many parts.
+PART_ROWS, TASK_PARTS = 32768, 16
+
+
+def _pack(frames):
+    """Rows of one part after the other, their part first in ``x``, as blocks of plain numbers."""
+    for x, y in mini_batches(frames, 8192):
+        starts = np.flatnonzero(np.diff(x[:, 0], prepend=np.nan))
+        for start, end in zip(starts, [*starts[1:], len(x)]):
+            yield pd.DataFrame({"part": [int(x[start, 0])],
+                                "block": [np.column_stack([x[start:end, 1:], y[start:end]]).tobytes()]})
+
+
+def _train_in_step(flat, parts: list[np.ndarray], units: int, size: int, lr: float):
+    """Adam over every part (features, then the label), one pass in row order, from the same weights.
+    Returns each part's weights and its sum of squared errors; parts must fall in length."""
+    n_in, count = parts[0].shape[1] - 1, len(parts)
+    lengths = np.array([len(p) for p in parts])
+    rows = np.zeros((count, -(-lengths[0] // size) * size, n_in + 1))
+    for to, part in zip(rows, parts):
+        to[:len(part)] = part
+    gates = 3 * n_in * units  # the weights lie in the order of their names: Wc, Wi, Wo, b, bc, bi, bo, w
+    weights = np.tile(np.asarray(flat, dtype=float), (count, 1))
+    m, v, grads, step_by, spread = np.zeros((5, *weights.shape))
+    loss = np.zeros(count)
+    b1, b2, eps = 0.9, 0.999, 1e-7
+
+    def views(a):
+        """Gate weights, dense bias, gate biases and dense weights of each part."""
+        k = len(a)
+        return (a[:, :gates].reshape(k, 3, n_in, units), a[:, gates],
+                a[:, gates + 1:gates + 1 + 3 * units].reshape(k, 3, 1, units), a[:, gates + 1 + 3 * units:])
+
+    for step, start in enumerate(range(0, lengths[0], size), 1):
+        live = int(np.count_nonzero(lengths > start))
+        x, y = rows[:live, start:start + size, :-1], rows[:live, start:start + size, -1]
+        n = np.minimum(lengths[:live] - start, size)[:, None]
+        w_gate, bias, b_gate, w = views(weights[:live])
+        z = np.matmul(x[:, None], w_gate)
+        z += b_gate
+        g = np.maximum(z[:, 0], 0.0)
+        np.exp(np.negative(z[:, 1:], out=z[:, 1:]), out=z[:, 1:])
+        z[:, 1:] += 1.0
+        i, o = np.moveaxis(np.reciprocal(z[:, 1:], out=z[:, 1:]), 1, 0)
+        c = i * g
+        h = o * c
+        err = np.matmul(h, w[:, :, None])[:, :, 0] + bias[:, None] - y
+        if n[-1, 0] < size:
+            err *= np.arange(size) < n  # rows that only fill up the last batch of a part
+        loss[:live] += (err * err).sum(1)
+        dy = 2.0 * err / n
+        g_gate, g_bias, gb_gate, gw = views(grads[:live])
+        gw[:] = np.matmul(dy[:, None], h)[:, 0]
+        g_bias[:] = dy.sum(1)
+        dh = dy[:, :, None] * w[:, None, :]
+        dc = dh * o
+        dz = np.empty_like(z)
+        np.multiply(dc * i, g > 0, out=dz[:, 0])
+        np.multiply(dc * c, 1 - i, out=dz[:, 1])
+        np.multiply(dh * h, 1 - o, out=dz[:, 2])
+        np.matmul(x.transpose(0, 2, 1)[:, None], dz, out=g_gate)
+        np.sum(dz, axis=2, keepdims=True, out=gb_gate)
+
+        grad, first, second, by, root = (a[:live] for a in (grads, m, v, step_by, spread))
+        first *= b1
+        first += np.multiply(grad, 1 - b1, out=by)
+        second *= b2
+        grad *= grad
+        second += np.multiply(grad, 1 - b2, out=by)
+        np.sqrt(np.divide(second, 1 - b2 ** step, out=root), out=root)
+        root += eps
+        np.multiply(first, lr / (1 - b1 ** step), out=by)
+        by /= root
+        weights[:live] -= by
+    return weights, loss
+
+
+def _epoch(flat, units, batch_size, lr):
+    """Task: train the task's parts; their weights, summed by row count, and their mean loss."""
+    width = 8 * (len(FEATURES) + 1)
+
+    def run(frames):
+        blocks = {}
+        for frame in frames:
+            for part, block in zip(frame["part"], frame["block"]):
+                blocks.setdefault(part, []).append(block)
+        parts = [np.frombuffer(b"".join(b)).reshape(-1, width // 8) for _, b in sorted(blocks.items())]
+        parts.sort(key=len, reverse=True)
+        if parts:
+            rows = np.array([len(p) for p in parts])
+            weights, loss = _train_in_step(flat, parts, units, batch_size, lr)
+            yield pd.DataFrame({"weights": [(rows @ weights / rows.sum()).tolist()], "rows": [int(rows.sum())],
+                                "loss": [float(loss.sum() / rows.sum())]})
     return run
 
 
@@ -161,21 +212,26 @@ class Trained:
 
 def train_network(order_lines: DataFrame, units: int = 32, epochs: int = 50, batch_size: int = 8,
                   lr: float = 1e-3, seed: int = 0, partitions: int = 8) -> Trained:
-    """Train on the last time fold's training rows. The weights depend on ``partitions``, not on the
-    cluster."""
+    """Train on the last time fold's training rows, in ``partitions`` parts or as many as keep them near
+    PART_ROWS rows. The weights depend on the rows and ``partitions``, not on the cluster."""
     fold = last_fold_rows(order_lines).select(
         "fold", "line_id", "role", "pos", "revenue",
         *[F.col(c).cast("double").alias(c) for c in FEATURES])
     scaled = min_max_scale(fold, FEATURES, F.col("role") == "train")
     stats = scaled.where(F.col("role") == "train").agg(
-        F.avg("revenue").alias("m"), F.stddev_pop("revenue").alias("s")).first()
+        F.avg("revenue").alias("m"), F.stddev_pop("revenue").alias("s"), F.count(F.lit(1)).alias("n")).first()
     mean, scale = float(stats["m"]), float(stats["s"] or 1.0) or 1.0
     rows = scaled.select("line_id", "role", "pos", "revenue",
                          F.array(*FEATURES).alias("x"),
                          ((F.col("revenue") - mean) / scale).alias("y"))
-    # Fixed partitioning and order make every epoch repeatable; cut the lineage once.
-    train = (rows.where(F.col("role") == "train").repartition(partitions, "line_id")
-             .sortWithinPartitions("pos").select("x", "y")).checkpoint()
+    # Fixed parts and order make every epoch repeatable; cut the lineage once.
+    parts = max(partitions, -(-stats["n"] // PART_ROWS))
+    tasks = max(partitions, -(-parts // TASK_PARTS))
+    train = (rows.where(F.col("role") == "train")
+             .withColumn("part", F.pmod(F.hash("line_id"), F.lit(parts)))
+             .repartitionById(tasks, F.pmod("part", F.lit(tasks)).cast("int")).sortWithinPartitions("part", "pos")
+             .select(F.concat(F.array(F.col("part").cast("double")), "x").alias("x"), "y")
+             .mapInPandas(_pack, "part int, block binary")).checkpoint()
     n_in = len(FEATURES)
     flat = _flatten(init_weights(n_in, units, seed))
     schema = T.StructType([T.StructField("weights", T.ArrayType(T.DoubleType())),
@@ -183,8 +239,8 @@ def train_network(order_lines: DataFrame, units: int = 32, epochs: int = 50, bat
                            T.StructField("loss", T.DoubleType())])
     losses, total = [], 0
     for _ in range(epochs):
-        # One small row per partition: the partition's weights after its pass.
-        results = train.mapInPandas(_epoch(flat, n_in, units, batch_size, lr), schema).collect()
+        # One small row per task: the weights of its parts after their pass.
+        results = train.mapInPandas(_epoch(flat, units, batch_size, lr), schema).collect()
         total = sum(r["rows"] for r in results)
         flat = list(np.sum([np.asarray(r["weights"]) * r["rows"] for r in results], axis=0) / total)
         losses.append(sum(r["loss"] * r["rows"] for r in results) / total)

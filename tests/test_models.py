@@ -1,16 +1,18 @@
 """Segmentation and price models: stability and recovery on made-up data, quality on the
 generated tables."""
 
+import datetime
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salescope.plans import neural, regression, segmentation
 from salescope.plans.features import last_fold_rows
 from salescope.sources.tables import load_tables
-from tests.support import duck
+from tests.support import duck, order_rows
 
 
 def _check_stable(df, cols):
@@ -88,6 +90,24 @@ def test_losses_of_each_epoch(spark, sf001):
     assert 0 <= rows[-1].loss <= rows[0].loss and rows[-1].loss < train[1]
 
 
+def test_large_tables_are_trained_in_more_parts(spark, monkeypatch):
+    """No part grows with the table, several parts share a task, and every row counts once."""
+    monkeypatch.setattr(neural, "PART_ROWS", 30)
+    monkeypatch.setattr(neural, "TASK_PARTS", 4)
+    days = [datetime.date(2019, 1, 1) + datetime.timedelta(i) for i in range(3)]
+    lines = order_rows(spark, range(330)).withColumns({
+        "order_quantity": (F.col("line_id") % 10).cast("int"),
+        "order_date": F.element_at(F.lit(days), (F.col("line_id") % 3 + 1).cast("int"))})
+    net = neural.train_network(lines, epochs=3, lr=0.01, partitions=2)
+    assert net.train_rows == 300 and net.losses[-1] < net.losses[0]
+    flat, rng = net.weights, np.random.default_rng(2)
+    parts = [rng.uniform(size=(n, 13)) for n in (50, 40, 3)]
+    weights, loss = neural._train_in_step(flat, parts, 32, 8, 0.01)
+    for part, w, error in zip(parts, weights, loss):
+        alone, own = neural._train_in_step(flat, [part], 32, 8, 0.01)
+        assert np.allclose(alone[0], w, atol=1e-12) and math.isclose(own[0], error)
+
+
 def test_linear_recovers_exact_plane(spark):
     rnd = random.Random(5)
     rows = []
