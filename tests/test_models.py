@@ -40,6 +40,21 @@ def test_store_segments_stable(spark, sf001):
     _check_stable(segmentation.store_segments(ol), ["order_quantity", "revenue"])
 
 
+def test_fits_read_few_parts(spark):
+    many, parts = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    many.setJobGroup("few_parts", "elbow curve of points from many shuffle partitions")
+    try:
+        sums = spark.range(400).groupBy("id").agg((F.max("id") % 20).alias("x"))
+        segmentation.elbow_curve(sums, ["x"], [1, 2, 3])
+        jobs = [many.statusTracker().getJobInfo(j) for j in many.statusTracker().getJobIdsForGroup("few_parts")]
+        tasks = [many.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
+    finally:
+        many.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(tasks) > 10 and sum(tasks) < 8 * len(tasks)
+
+
 def test_elbow_k1_is_total_sum_of_squares(spark, sf001):
     ol = load_tables(spark, sf001).order_lines
     got = {r.k: r.wcss for r in segmentation.store_elbow_curve(ol).collect()}
