@@ -7,6 +7,8 @@ meet in an equality join. Stores at one place are joined as one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,25 +39,31 @@ def _meet(asking: DataFrame, places: DataFrame, edge: float) -> DataFrame:
     own = asking.select(F.struct(*_PLACE).alias("a"), *[c.alias(f"c{i}") for i, c in enumerate(_cube(edge))])
     for i in range(3):
         own = own.withColumn(f"d{i}", F.explode(near)).withColumn(f"c{i}", F.col(f"c{i}") + F.col(f"d{i}")).drop(f"d{i}")
+    # Few bytes come in but many pairs go out, so the number of tasks does not follow from the size.
+    own = own.repartition(asking.sparkSession.sparkContext.defaultParallelism * 4, "c0", "c1", "c2")
     others = places.select(F.struct(*places.columns).alias("b"), *[c.alias(f"c{i}") for i, c in enumerate(_cube(edge))])
     return (own.join(others, ["c0", "c1", "c2"]).withColumn("km", distance_km("a", "b"))
             .where((F.col("a.latitude") != F.col("b.latitude")) | (F.col("a.longitude") != F.col("b.longitude"))))
 
 
-def _nearest(places: DataFrame, edge: float, folder: str) -> DataFrame:
+def _nearest(places: DataFrame, folder: str) -> DataFrame:
     """(latitude, longitude, best): distance and lowest store id of the closest other place.
 
     A place found within the edge of a cube is the closest. Places without one are searched again
-    with cubes of twice the size, which in the end are larger than the Earth."""
+    with cubes of four times the size, which in the end are larger than the Earth. The first cubes are so
+    small that places spread evenly over the Earth would mostly be alone, so few are compared where
+    places lie close together."""
+    edge = EARTH_KM / (4 * math.sqrt(places.count() + 1))
     open_, found, step = places.select(*_PLACE), None, 0
     while True:
         best = write_table(
             _meet(open_, places, edge).groupBy("a").agg(F.min(F.struct("km", F.col("b.first").alias("id"))).alias("best"))
             .where((F.col("best.km") <= edge) | F.lit(edge > 2 * EARTH_KM)).select("a.*", "best"), f"{folder}/{step}")
         found = best if found is None else found.union(best)
-        open_, edge, step = open_.join(best, _PLACE, "left_anti"), 2 * edge, step + 1
-        if edge > 4 * EARTH_KM or open_.isEmpty():
+        open_, step = open_.join(best, _PLACE, "left_anti"), step + 1
+        if edge > 2 * EARTH_KM or open_.isEmpty():
             return found
+        edge *= 4
 
 
 def store_neighbours(order_lines: DataFrame, store_locations: DataFrame, reach_km: float = 100.0) -> DataFrame:
@@ -77,7 +85,7 @@ def store_neighbours(order_lines: DataFrame, store_locations: DataFrame, reach_k
     around = (_meet(places, places.select(*_PLACE, "n", "total"), reach_km).where(F.col("km") <= reach_km).groupBy("a")
               .agg(F.sum("b.n").alias("more"), F.sum("b.total").alias("more_total")).select("a.*", "more", "more_total"))
     known = places
-    for part in (second, around, _nearest(places.select(*_PLACE, "first"), reach_km, f"{folder}/nearest")):
+    for part in (second, around, _nearest(places.select(*_PLACE, "first"), f"{folder}/nearest")):
         known = known.join(part, _PLACE, "left")
     beside = F.when(F.col("store_id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     return stores.join(known, _PLACE, "left").select(

@@ -3,6 +3,7 @@
 import math
 
 from salescope import entrypoints as ep
+from salescope.plans import neighbours
 from salescope.plans.neighbours import store_neighbours
 from salescope.schema import STORE_LOCATIONS
 from salescope.sources.tables import load_tables
@@ -58,5 +59,20 @@ def test_poles_date_line_and_shared_places(spark):
     assert [rows[s].nearest_store_id for s in (5, 6, 7)] == [6, 5, 5] and rows[3].nearest_store_id == 4
 
 
+def test_close_stores_are_not_all_compared(spark, monkeypatch):
+    # Made-up stores on a grid of about 1 km: all lie within reach of each other.
+    positions = {i: (40 + i // 40 * 0.01, -90 + i % 40 * 0.0131) for i in range(1600)}
+    edges, meet = [], neighbours._meet
+
+    def counted(asking, places, edge):
+        edges.append(edge)
+        return meet(asking, places, edge)
+
+    monkeypatch.setattr(neighbours, "_meet", counted)
+    found = store_neighbours(order_rows(spark, [1]), located(spark, positions)).where("store_id = 820").first()
+    assert abs(found.nearest_km - km(positions[820], positions[found.nearest_store_id])) < 1e-6
+    assert min(edges) < 50 and found.stores_nearby == 1599
+
+
 def test_only_store(spark):
     check(store_neighbours(order_rows(spark, [1]), located(spark, {1: (5.0, 5.0), 2: None})), {1: (5.0, 5.0), 2: None})
