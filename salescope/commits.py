@@ -78,8 +78,13 @@ def write_whole(rows: DataFrame, folder: str) -> dict[str, str]:
     return {"": folder}
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+# Each bucket is merged in this many slices, so that there are more tasks than buckets.
+SLICES = 8
+
+
+def slice_of(key: str, buckets: int) -> Column:
+    """The slice of a key; its remainder by ``buckets`` is the key's bucket."""
+    return F.pmod(F.xxhash64(key), F.lit(SLICES * buckets)).cast("int")
 
 
 def update_buckets(spark: SparkSession, stored: dict[str, str], schema: T.StructType, changes: DataFrame,
@@ -88,14 +93,16 @@ def update_buckets(spark: SparkSession, stored: dict[str, str], schema: T.Struct
     """Merge ``changes`` into a table that is stored in ``buckets`` by the hash of ``key``.
 
     Only buckets that hold a changed key are read and written. ``merge`` takes their stored rows and
-    the changes, both with ``key``, and returns their new rows. Returns the folders of the whole
-    table, and those of the buckets written.
+    the changes, both with ``key`` and its ``slice``, and returns their new rows with the slice. If it
+    brings rows together by slice, they are shuffled once, for the merge and for the files. Returns the
+    folders of the whole table, and those of the buckets written.
     """
-    touched = {str(r[0]) for r in changes.select(bucket_of(key, buckets)).distinct().collect()}
+    cut = slice_of(key, buckets)
+    touched = {str(r[0]) for r in changes.select(cut % buckets).distinct().collect()}
     if not touched:
         return stored, {}
     old = read_folders(spark, {b: f for b, f in stored.items() if b in touched}, schema)
-    new = merge(old, changes).select(*schema.fieldNames()).withColumn("bucket", bucket_of(key, buckets))
-    new.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    new = merge(old.withColumn("slice", cut), changes.withColumn("slice", cut))
+    new.select(*schema.fieldNames(), (F.col("slice") % buckets).alias("bucket")).write.partitionBy("bucket").parquet(folder)
     written = {b: f"{folder}/bucket={b}" for b in touched}
     return stored | written, written

@@ -44,18 +44,21 @@ def label_of(number: int) -> str:
 def merge_current(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per line id: its valid feed record with the greatest (received_at, record_id), seen
     now or before, else the line as loaded. Applying the same records again changes nothing."""
-    changes = accepted.select("line_id", *_VALUES, F.col("received_at").alias("loaded_at"), "record_id")
+    changes = accepted.select("slice", "line_id", *_VALUES, F.col("received_at").alias("loaded_at"), "record_id")
     rank = F.struct(F.col("record_id").isNotNull().alias("corrected"), "loaded_at", "record_id", *_VALUES)
-    return (stored.select(*changes.columns).unionByName(changes).groupBy("line_id")
-            .agg(F.max(rank).alias("last")).select("line_id", "last.*"))
+    return (stored.select(*changes.columns).unionByName(changes).repartition("slice").groupBy("line_id", "slice")
+            .agg(F.max(rank).alias("last")).select("slice", "line_id", "last.*"))
 
 
 def start_current(log: TableLog, order_lines: DataFrame, buckets: int = BUCKETS) -> None:
     """Store ``order_lines``, one row per line, as the first commit unless there is one."""
     if log.labels():
         return
-    lines = dedup_lines(order_lines).withColumn("record_id", F.lit(None).cast("long"))
-    folders, _ = update_buckets(log.spark, {}, CURRENT, lines, "line_id", lambda _, new: new,
+
+    def first(_, lines: DataFrame) -> DataFrame:
+        return dedup_lines(lines, "slice").withColumn("record_id", F.lit(None).cast("long"))
+
+    folders, _ = update_buckets(log.spark, {}, CURRENT, order_lines, "line_id", first,
                                 f"{log.new_folder(START)}/order_lines", buckets)
     log.commit(START, {"order_lines": folders})
 
@@ -67,10 +70,10 @@ def current_lines(log: TableLog) -> DataFrame:
 
 def merge_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Versions of each line in order, numbered from 1. A version already stored stays one version."""
-    rows = stored.select("line_id", "record_id", "valid_from", *_VALUES).unionByName(
-        changes.select("line_id", "record_id", "valid_from", *_VALUES))
-    once = rows.dropDuplicates(["line_id", "record_id"])
-    by_line = Window.partitionBy("line_id").orderBy(
+    columns = ["slice", "line_id", "record_id", "valid_from", *_VALUES]
+    rows = stored.select(*columns).unionByName(changes.select(*columns)).repartition("slice")
+    once = rows.dropDuplicates(["line_id", "record_id", "slice"])
+    by_line = Window.partitionBy("line_id", "slice").orderBy(
         F.col("valid_from").asc_nulls_first(), F.col("record_id").asc_nulls_first())
     following = F.lead(F.struct("valid_from")).over(by_line)
     return once.select("*", F.row_number().over(by_line).alias("version"),

@@ -15,16 +15,18 @@ from salescope.schema import BUSINESS_COLUMNS, ORDER_LINES
 _LINE_COLUMNS = ORDER_LINES.fieldNames()
 
 
-def dedup_lines(order_lines: DataFrame) -> DataFrame:
+def dedup_lines(order_lines: DataFrame, *parts: str) -> DataFrame:
     """One row per line id, the latest load winning; rows without a line id are kept once
-    per distinct row."""
+    per distinct row. Columns ``parts``, which follow from the line id, are kept; lines are brought
+    together by them."""
     rest = [c for c in _LINE_COLUMNS if c not in ("line_id", "loaded_at")]
-    keyed = (order_lines.where(F.col("line_id").isNotNull())
-             .groupBy("line_id")
+    known = order_lines.where(F.col("line_id").isNotNull())
+    keyed = ((known.repartition(*parts) if parts else known)
+             .groupBy("line_id", *parts)
              .agg(F.max(F.struct("loaded_at", *rest)).alias("_latest"))
-             .select("line_id", "_latest.*"))
+             .select(*parts, "line_id", "_latest.*"))
     loose = order_lines.where(F.col("line_id").isNull()).distinct()
-    return keyed.select(*_LINE_COLUMNS).unionByName(loose.select(*_LINE_COLUMNS))
+    return keyed.select(*parts, *_LINE_COLUMNS).unionByName(loose.select(*parts, *_LINE_COLUMNS))
 
 
 def quality_flags(order_lines: DataFrame, customers: DataFrame, products: DataFrame,

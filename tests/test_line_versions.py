@@ -91,6 +91,19 @@ def test_refresh_stopped_at_any_step_starts_over(spark, monkeypatch, step):
     assert spark.read.parquet(*log.files()["quarantine"].values()).count() == 1
 
 
+def test_an_update_shuffles_its_rows_once(spark):
+    log, tracker = new_log(spark), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("one_shuffle", "first commit of the order lines")
+    try:
+        lv.start_current(log, order_rows(spark, [1, 2, 2, 3]).where("line_id is not null"))
+        jobs = tracker.getJobIdsForGroup("one_shuffle")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert lv.current_lines(log).count() == 3
+    # Two for the buckets touched and one for each shuffle and write; a second shuffle makes more.
+    assert len(jobs) <= 5
+
+
 def test_empty_feed_and_labels_in_order(spark):
     log, lines = new_log(spark), order_rows(spark, [1])
     none = feed_rows(spark, [(1, 1, 1)]).limit(0)
