@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import neural, regression, segmentation
+from salescope.plans import forest, neural, regression, segmentation
 from salescope.plans.features import last_fold_rows
 from salescope.sources.tables import load_tables
 from tests.support import duck, order_rows
@@ -123,6 +123,32 @@ def test_large_tables_are_trained_in_more_parts(spark, monkeypatch):
         assert np.allclose(alone[0], w, atol=1e-12) and math.isclose(own[0], error)
 
 
+def test_forest_does_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(forest, "PART_ROWS", 300)
+    rows = spark.range(1000).selectExpr("id", "double(id % 10) as a", "double(id % 7) as b",
+                                        "double(if(id % 10 > 6, 50, 10) + if(id % 7 = 3, 5, 0)) as y")
+    found = []
+    for dealt in (rows.repartition(1), rows.repartition(9, "a")):
+        grown = forest.grow_forest(dealt, ["a", "b"], "y", "id", num_trees=8, max_depth=7, max_bins=16, seed=1)
+        found.append({r.id: (r.y, r.prediction) for r in grown.predict(dealt, "id", "y").collect()})
+    assert found[0] == found[1] and len(found[0]) == 1000
+    assert all(abs(y - p) < 1e-9 for y, p in found[0].values())
+
+
+def test_bins_hold_equal_shares_of_rows():
+    values = [float(i ** 3) for i in range(1001)]
+    bins = np.searchsorted(forest._bin_cuts(values, 32), values)
+    assert len(np.unique(bins)) == 32 and np.bincount(bins).max() <= 33
+    assert forest._bin_cuts([1.0, 1.0, 2.0, 4.0], 32).tolist() == [1.5, 3.0]
+
+
+def test_forest_of_equal_labels_and_of_one_row(spark):
+    for n in (1, 50):
+        rows = spark.range(n).selectExpr("id", "double(id) as a", "10.1D as y")
+        grown = forest.grow_forest(rows, ["a"], "y", "id", num_trees=5, max_depth=3, max_bins=32, seed=1)
+        assert {r.prediction for r in grown.predict(rows, "id").collect()} == {10.1}
+
+
 def test_linear_recovers_exact_plane(spark):
     rnd = random.Random(5)
     rows = []
