@@ -15,6 +15,7 @@ the training rows of the last expanding fold; the revenue label is standardised.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,7 +91,7 @@ def mini_batches(frames, size: int):
 
 
 # More rows than this for each part make more parts, and a task trains at most so many parts.
-PART_ROWS, TASK_PARTS = 32768, 16
+PART_ROWS, TASK_PARTS = 32768, 32
 
 
 def _pack(frames):
@@ -99,83 +100,93 @@ def _pack(frames):
         starts = np.flatnonzero(np.diff(x[:, 0], prepend=np.nan))
         for start, end in zip(starts, [*starts[1:], len(x)]):
             yield pd.DataFrame({"part": [int(x[start, 0])],
-                                "block": [np.column_stack([x[start:end, 1:], y[start:end]]).tobytes()]})
+                                "block": [np.column_stack([x[start:end, 1:], y[start:end]]).astype(np.float32).tobytes()]})
 
 
 def _train_in_step(flat, parts: list[np.ndarray], units: int, size: int, lr: float):
     """Adam over every part (features, then the label), one pass in row order, from the same weights.
-    Returns each part's weights and its sum of squared errors; parts must fall in length."""
+    Returns each part's weights and its sum of squared errors; parts must fall in length.
+
+    Computes in single precision, as is usual for networks, and with all gates of a part side by side,
+    so that one product serves them."""
     n_in, count = parts[0].shape[1] - 1, len(parts)
     lengths = np.array([len(p) for p in parts])
-    rows = np.zeros((count, -(-lengths[0] // size) * size, n_in + 1))
+    rows = np.zeros((count, -(-lengths[0] // size) * size, n_in + 2), np.float32)
+    rows[:, :, n_in] = 1.0  # the input of the gate biases
     for to, part in zip(rows, parts):
-        to[:len(part)] = part
-    gates = 3 * n_in * units  # the weights lie in the order of their names: Wc, Wi, Wo, b, bc, bi, bo, w
-    weights = np.tile(np.asarray(flat, dtype=float), (count, 1))
-    m, v, grads, step_by, spread = np.zeros((5, *weights.shape))
+        to[:len(part), :n_in], to[:len(part), -1] = part[:, :-1], part[:, -1]
+    wide, gates = 3 * units, 3 * n_in * units
+    # ``flat`` lies in the order of names: Wc, Wi, Wo, b, bc, bi, bo, w. Here b comes last.
+    cells = np.arange(len(flat))
+    place = np.concatenate([cells[:gates].reshape(3, n_in, units).swapaxes(0, 1).ravel(),
+                            cells[gates + 1:], cells[gates:gates + 1]])
+    weights = np.tile(np.asarray(flat, dtype=np.float32)[place], (count, 1))
+    m, v, grads, step_by = np.zeros((4, *weights.shape), np.float32)
     loss = np.zeros(count)
     b1, b2, eps = 0.9, 0.999, 1e-7
 
     def views(a):
-        """Gate weights, dense bias, gate biases and dense weights of each part."""
-        k = len(a)
-        return (a[:, :gates].reshape(k, 3, n_in, units), a[:, gates],
-                a[:, gates + 1:gates + 1 + 3 * units].reshape(k, 3, 1, units), a[:, gates + 1 + 3 * units:])
+        """Weights of the gates with their biases, dense weights and dense bias of each part."""
+        return a[:, :gates + wide].reshape(len(a), n_in + 1, wide), a[:, gates + wide:-1], a[:, -1]
 
     for step, start in enumerate(range(0, lengths[0], size), 1):
         live = int(np.count_nonzero(lengths > start))
         x, y = rows[:live, start:start + size, :-1], rows[:live, start:start + size, -1]
         n = np.minimum(lengths[:live] - start, size)[:, None]
-        w_gate, bias, b_gate, w = views(weights[:live])
-        z = np.matmul(x[:, None], w_gate)
-        z += b_gate
-        g = np.maximum(z[:, 0], 0.0)
-        np.exp(np.negative(z[:, 1:], out=z[:, 1:]), out=z[:, 1:])
-        z[:, 1:] += 1.0
-        i, o = np.moveaxis(np.reciprocal(z[:, 1:], out=z[:, 1:]), 1, 0)
+        w_gate, w, bias = views(weights[:live])
+        z = np.matmul(x, w_gate)
+        g, open_ = np.maximum(z[:, :, :units], 0.0), z[:, :, units:]
+        np.exp(np.negative(open_, out=open_), out=open_)
+        open_ += 1.0
+        np.reciprocal(open_, out=open_)
+        i, o = open_[:, :, :units], open_[:, :, units:]
         c = i * g
         h = o * c
         err = np.matmul(h, w[:, :, None])[:, :, 0] + bias[:, None] - y
         if n[-1, 0] < size:
             err *= np.arange(size) < n  # rows that only fill up the last batch of a part
         loss[:live] += (err * err).sum(1)
-        dy = 2.0 * err / n
-        g_gate, g_bias, gb_gate, gw = views(grads[:live])
+        dy = err * (2.0 / n).astype(np.float32)
+        g_gate, gw, g_bias = views(grads[:live])
         gw[:] = np.matmul(dy[:, None], h)[:, 0]
         g_bias[:] = dy.sum(1)
         dh = dy[:, :, None] * w[:, None, :]
         dc = dh * o
         dz = np.empty_like(z)
-        np.multiply(dc * i, g > 0, out=dz[:, 0])
-        np.multiply(dc * c, 1 - i, out=dz[:, 1])
-        np.multiply(dh * h, 1 - o, out=dz[:, 2])
-        np.matmul(x.transpose(0, 2, 1)[:, None], dz, out=g_gate)
-        np.sum(dz, axis=2, keepdims=True, out=gb_gate)
+        np.multiply(dc * i, g > 0, out=dz[:, :, :units])
+        np.multiply(dc * c, 1 - i, out=dz[:, :, units:2 * units])
+        np.multiply(dh * h, 1 - o, out=dz[:, :, 2 * units:])
+        np.matmul(x.transpose(0, 2, 1), dz, out=g_gate)
 
-        grad, first, second, by, root = (a[:live] for a in (grads, m, v, step_by, spread))
+        # Both moments are kept without their factors 1 - b1 and 1 - b2, which ``lr`` and ``eps`` take on.
+        grad, first, second, by = (a[:live] for a in (grads, m, v, step_by))
         first *= b1
-        first += np.multiply(grad, 1 - b1, out=by)
+        first += grad
         second *= b2
-        grad *= grad
-        second += np.multiply(grad, 1 - b2, out=by)
-        np.sqrt(np.divide(second, 1 - b2 ** step, out=root), out=root)
-        root += eps
-        np.multiply(first, lr / (1 - b1 ** step), out=by)
-        by /= root
+        second += np.square(grad, out=grad)
+        root = math.sqrt((1 - b2) / (1 - b2 ** step))
+        np.sqrt(second, out=by)
+        by += eps / root
+        np.divide(first, by, out=by)
+        by *= lr * (1 - b1) / (1 - b1 ** step) / root
         weights[:live] -= by
-    return weights, loss
+        if step % 256 == 0:  # processors are slow with the smallest numbers
+            first[np.abs(first) < 1e-20] = 0.0
+    out = np.empty(weights.shape)
+    out[:, place] = weights
+    return out, loss
 
 
 def _epoch(flat, units, batch_size, lr):
     """Task: train the task's parts; their weights, summed by row count, and their mean loss."""
-    width = 8 * (len(FEATURES) + 1)
+    width = len(FEATURES) + 1
 
     def run(frames):
         blocks = {}
         for frame in frames:
             for part, block in zip(frame["part"], frame["block"]):
                 blocks.setdefault(part, []).append(block)
-        parts = [np.frombuffer(b"".join(b)).reshape(-1, width // 8) for _, b in sorted(blocks.items())]
+        parts = [np.frombuffer(b"".join(b), np.float32).reshape(-1, width) for _, b in sorted(blocks.items())]
         parts.sort(key=len, reverse=True)
         if parts:
             rows = np.array([len(p) for p in parts])

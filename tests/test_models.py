@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,24 @@ def test_large_tables_are_trained_in_more_parts(spark, monkeypatch):
         assert np.allclose(alone[0], w, atol=1e-12) and math.isclose(own[0], error)
 
 
+def test_first_step_goes_down_every_slope():
+    """Rows travel in single precision, and each weight moves against the slope of its own error."""
+    rng = np.random.default_rng(4)
+    x, y = rng.uniform(size=(8, 12)), rng.normal(size=8)
+    frame = pd.DataFrame({"x": [[7.0, *r] for r in x], "y": y})
+    block = next(neural._pack([frame]))["block"][0]
+    part = np.frombuffer(block, np.float32).reshape(8, 13)
+    flat = np.array(neural._flatten(neural.init_weights(12, 4))) + rng.normal(scale=0.1, size=12 * 12 + 17)
+
+    def error(weights):
+        return np.mean((neural.predict(neural._unflatten(weights, 12, 4), x) - y) ** 2)
+
+    slope = np.array([error(flat + d) - error(flat - d) for d in np.eye(len(flat)) * 1e-5]) / 2e-5
+    moved = neural._train_in_step(flat, [part], 4, 8, 0.01)[0][0] - flat
+    steep = np.abs(slope) > 1e-4
+    assert steep.sum() > 50 and np.allclose(moved[steep], -0.01 * np.sign(slope[steep]), atol=1e-4)
+
+
 def test_forest_does_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
     monkeypatch.setattr(forest, "PART_ROWS", 300)
     rows = spark.range(1000).selectExpr("id", "double(id % 10) as a", "double(id % 7) as b",
