@@ -10,7 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import forest, neural, regression, segmentation
+from salescope.outputs import run_folder
+from salescope.plans import forest, jobs, neural, regression, segmentation
 from salescope.plans.features import last_fold_rows
 from salescope.sources.tables import load_tables
 from tests.support import duck, order_rows
@@ -161,6 +162,16 @@ def test_bins_hold_equal_shares_of_rows():
     assert forest._bin_cuts([1.0, 1.0, 2.0, 4.0], 32).tolist() == [1.5, 3.0]
 
 
+def test_modelling_job_fits_the_linear_model_once(spark, sf001, monkeypatch):
+    fits, fit, small = [], regression.fit_linear, regression.price_forest_model
+    monkeypatch.setattr(regression, "fit_linear", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    monkeypatch.setattr(regression, "price_forest_model", lambda lines: small(lines, num_trees=2, max_depth=3))
+    lines = load_tables(spark, sf001).order_lines.where("line_id % 20 = 0")
+    rows = jobs.segmentation_and_price_job(lines, run_folder(spark, "modelling")).collect()
+    assert {r.model for r in rows} == {"linear", "random_forest"} and len({r.n for r in rows}) == 1
+    assert len(fits) == 1
+
+
 def test_forest_of_equal_labels_and_of_one_row(spark):
     for n in (1, 50):
         rows = spark.range(n).selectExpr("id", "double(id) as a", "10.1D as y")
