@@ -188,3 +188,23 @@ def test_many_series_are_fitted_side_by_side():
         block = arma.SeriesBlock([many[i]])
         exact = block.loglik(np.arange(1), *[np.array([v]) for v in (mu, phi, t1, t2, sigma2)])[0]
         assert abs(exact - together[i]["loglik"]) < 1e-6
+
+
+def test_a_fit_needs_few_likelihoods(monkeypatch):
+    """Also where the best model is on the border of invertible ones, as for differences of noise."""
+    rng = np.random.default_rng(8)
+    many = [np.convolve(rng.normal(size=402), [1, 0.4, 0.2], "valid") + 5 for _ in range(20)]
+    many += [np.diff(rng.normal(size=401)) for _ in range(20)]
+    asked = []
+    for name in ("loglik", "best_mean"):
+        def counted(self, rows, *values, inner=getattr(arma.SeriesBlock, name)):
+            asked.append(len(rows))
+            return inner(self, rows, *values)
+        monkeypatch.setattr(arma.SeriesBlock, name, counted)
+    fits = arma.fit_many(many)
+    assert sum(asked) < 300 * len(many) and {f["status"] for f in fits} == {"ok"}
+    for y, found in zip(many, fits):
+        mu, phi, t1, t2 = (found["estimate"][p] for p in ("mu", "phi", "theta1", "theta2"))
+        for step in (-0.01, 0.01):
+            assert arma.loglik(y, mu + step, phi, t1, t2) < found["loglik"]
+            assert arma.loglik(y, mu, phi + step, t1 - step, t2) <= found["loglik"] + 1e-6
